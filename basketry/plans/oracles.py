@@ -1,0 +1,7 @@
+"""DuckDB SQL stating the result of each job whose result SQL can express.
+
+The views are the data folder's tables under their own names.  Tests run
+these statements and compare them with the jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
