@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from basketry.functions.arrays import item_set, list_size, non_null_items
 
 ITEMS = "product_codes"
-EMPTY_ITEMS = F.array().cast("array<bigint>")
+
+
+def empty_items() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 # ---------------------------------------------------------------- building
@@ -167,7 +170,7 @@ def new_codes_per_transaction(lines: DataFrame) -> DataFrame:
 def merge_codes(stored: DataFrame, new: DataFrame, items: str = ITEMS) -> DataFrame:
     """Full outer merge of stored lists and new codes by transaction."""
     merged = F.when(F.col("new_codes").isNull(), F.col(items)).otherwise(
-        F.concat(F.coalesce(F.col(items), EMPTY_ITEMS), F.col("new_codes"))
+        F.concat(F.coalesce(F.col(items), empty_items()), F.col("new_codes"))
     )
     return stored.join(new, "transaction_id", "full_outer").select("transaction_id", merged.alias(items))
 

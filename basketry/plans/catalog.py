@@ -57,3 +57,86 @@ def named_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_items(spark: SparkSession, data_dir: str, phi: float = 0.005, eps: float = 0.0005) -> DataFrame:
     """Heavy-hitter products of the export, from mergeable per-partition summaries."""
     return heavy_hitters(tables.store_lines(spark, data_dir), "product_code", phi, eps)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+# DuckDB's \s is ASCII white space; catalogue names hold no other kind.
+_CLEAN = "regexp_replace(regexp_replace(nfc_normalize({c}), '\\s+', ' ', 'g'), '^ | $', '', 'g')"
+
+CLEAN_CATALOG_CTE = f"""
+cleaned AS (
+  SELECT product_code, {_CLEAN.format(c="product_name")} AS name, {_CLEAN.format(c="brand")} AS brand FROM products),
+name_counts AS (SELECT product_code, name, count(*) AS c FROM cleaned WHERE name IS NOT NULL GROUP BY ALL),
+brand_counts AS (SELECT product_code, brand, count(*) AS c FROM cleaned WHERE brand IS NOT NULL GROUP BY ALL),
+best_name AS (
+  SELECT product_code, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY c DESC, name) AS rn FROM name_counts) WHERE rn = 1),
+best_brand AS (
+  SELECT product_code, brand FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY c DESC, brand) AS rn FROM brand_counts) WHERE rn = 1),
+catalog AS (
+  SELECT codes.product_code, best_name.name AS product_name, best_brand.brand
+  FROM (SELECT DISTINCT product_code FROM products) codes
+  LEFT JOIN best_name USING (product_code) LEFT JOIN best_brand USING (product_code))
+"""
+
+PRODUCT_CATALOG_CLEAN_SQL = f"WITH {CLEAN_CATALOG_CTE} SELECT * FROM catalog"
+
+FIND_PRODUCTS_SQL = """
+SELECT product_code, min(product_name) AS product_name FROM products
+WHERE product_code IN (SELECT product_code FROM store_lines WHERE product_code IS NOT NULL)
+GROUP BY product_code
+"""
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+SELECT product_code, count(DISTINCT product_name) AS n_names,
+       count(DISTINCT {_CLEAN.format(c="product_name")}) AS n_clean,
+       count(DISTINCT lower({_CLEAN.format(c="product_name")})) AS n_folded
+FROM products WHERE product_name IS NOT NULL GROUP BY product_code HAVING count(DISTINCT product_name) >= 2
+"""
+
+UNKNOWN_PRODUCT_LINES_SQL = """
+SELECT * FROM store_lines
+WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM products)
+"""
+
+TOP_ITEMS_PER_BRAND_SQL = f"""
+WITH {CLEAN_CATALOG_CTE},
+per_code AS (SELECT product_code, count(*) AS n_lines FROM store_lines WHERE product_code IS NOT NULL GROUP BY 1),
+ranked AS (
+  SELECT brand, CAST(row_number() OVER (PARTITION BY brand ORDER BY n_lines DESC, product_code) AS INTEGER) AS rank,
+         product_code, n_lines
+  FROM per_code JOIN catalog USING (product_code) WHERE brand IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+
+SALES_ITEM_COUNTS_SQL = """
+SELECT product_code, count(*) AS n_lines, count(DISTINCT transaction_id) AS n_transactions
+FROM store_lines GROUP BY product_code
+"""
+
+REPEATED_ITEM_LINES_SQL = """
+WITH rows AS (SELECT * FROM store_lines WHERE product_code IS NOT NULL),
+counted AS (
+  SELECT transaction_id, product_code, count(*) AS n_lines, count(DISTINCT line_no) AS n_line_numbers
+  FROM rows GROUP BY ALL HAVING count(*) >= 2),
+distinct_rows AS (
+  SELECT transaction_id, product_code, count(*) AS d FROM (SELECT DISTINCT * FROM rows) GROUP BY ALL)
+SELECT transaction_id, product_code, n_lines, n_line_numbers, n_lines - d AS exact_copies
+FROM counted JOIN distinct_rows USING (transaction_id, product_code)
+"""
+
+NAMED_RULES_REPORT_SQL = f"""
+WITH {CLEAN_CATALOG_CTE},
+ante AS (
+  SELECT doc_id, list(c.product_name ORDER BY i) AS names
+  FROM (SELECT doc_id, unnest(antecedent) AS code, generate_subscripts(antecedent, 1) AS i FROM rule_docs) a
+  LEFT JOIN catalog c ON c.product_code = a.code GROUP BY doc_id),
+cons AS (
+  SELECT doc_id, list(c.product_name ORDER BY i) AS names
+  FROM (SELECT doc_id, unnest(consequent) AS code, generate_subscripts(consequent, 1) AS i FROM rule_docs) a
+  LEFT JOIN catalog c ON c.product_code = a.code GROUP BY doc_id)
+SELECT r.doc_id, antecedent, consequent, confidence, ante.names AS antecedent_names, cons.names AS consequent_names
+FROM rule_docs r LEFT JOIN ante USING (doc_id) LEFT JOIN cons USING (doc_id)
+"""

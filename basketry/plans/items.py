@@ -79,3 +79,93 @@ def incremental_item_counts(spark: SparkSession, data_dir: str, counts_path: str
     path = counts_path or scratch_path(spark, "item-counts")
     updated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+_EXPLODED = """
+exploded AS (
+  SELECT doc_id, transaction_id,
+         unnest(CASE WHEN len(coalesce(product_codes, [])) = 0 THEN [NULL::BIGINT] ELSE product_codes END) AS item
+  FROM basket_docs)
+"""
+
+# Occurrences of non-null items, N and support; shared by the frequent-item statements.
+OCCURRENCES_CTE = """
+n_baskets AS (SELECT count(*)::DOUBLE AS n FROM basket_docs),
+occurrences AS (
+  SELECT item, count(*) AS freq FROM (SELECT unnest(product_codes) AS item FROM basket_docs)
+  WHERE item IS NOT NULL GROUP BY item),
+supported AS (SELECT item, freq, freq / (SELECT n FROM n_baskets) AS support FROM occurrences)
+"""
+
+ITEM_COUNTS_SQL = f"WITH {_EXPLODED} SELECT item, count(*) AS freq FROM exploded GROUP BY item"
+
+ITEM_SUPPORT_SQL = f"""
+WITH {_EXPLODED}
+SELECT item, count(*) AS freq, count(*) / (SELECT count(*)::DOUBLE FROM basket_docs) AS support
+FROM exploded GROUP BY item
+"""
+
+FREQUENT_ITEMS_BY_SUPPORT_SQL = f"WITH {OCCURRENCES_CTE} SELECT * FROM supported WHERE support > 0.0002::DOUBLE"
+
+FREQUENT_ITEMS_BY_COUNT_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT item, freq FROM occurrences WHERE freq >= ceil(0.0005::DOUBLE * (SELECT n FROM n_baskets))
+"""
+
+FREQUENT_ITEM_SUMMARY_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT count(*) AS n_items, min(freq) AS min_freq FROM supported WHERE support > 0.0007::DOUBLE
+"""
+
+RANK_ITEMS_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT item, freq, CAST(row_number() OVER (ORDER BY freq DESC, item) - 1 AS INTEGER) AS rank
+FROM supported WHERE support > 0.0002::DOUBLE
+"""
+
+TOP_ITEMS_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, item) AS INTEGER) AS rank, item, freq
+FROM occurrences ORDER BY freq DESC, item LIMIT 10
+"""
+
+ITEM_FREQ_LABELS_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT item, freq, '("' || item::VARCHAR || '",' || freq::VARCHAR || ')' AS label FROM occurrences
+"""
+
+KEEP_FREQUENT_ITEMS_SQL = f"""
+WITH {OCCURRENCES_CTE}
+SELECT doc_id, transaction_id, item FROM (SELECT doc_id, transaction_id, unnest(product_codes) AS item FROM basket_docs)
+WHERE item IN (SELECT item FROM supported WHERE support > 0.0002::DOUBLE)
+"""
+
+
+def ordered_baskets_cte(support: float) -> str:
+    """CTEs ``ranked`` (header table) and ``ordered`` (doc_id, transaction_id, o) at ``support``."""
+    return f"""
+{OCCURRENCES_CTE},
+ranked AS (
+  SELECT item, freq, row_number() OVER (ORDER BY freq DESC, item) - 1 AS rank
+  FROM supported WHERE support > {float(support)!r}::DOUBLE),
+basket_items AS (
+  SELECT DISTINCT doc_id, transaction_id, item
+  FROM (SELECT doc_id, transaction_id, unnest(product_codes) AS item FROM basket_docs)),
+ordered AS (
+  SELECT doc_id, transaction_id, list(item ORDER BY rank) AS o
+  FROM basket_items JOIN ranked USING (item) GROUP BY doc_id, transaction_id HAVING count(*) >= 2)
+"""
+
+
+ORDER_BASKETS_SQL = f"WITH {ordered_baskets_cte(0.0002)} SELECT doc_id, transaction_id, o AS ordered_items FROM ordered"
+
+INCREMENTAL_ITEM_COUNTS_SQL = f"""
+WITH {OCCURRENCES_CTE},
+inc AS (
+  SELECT product_code AS item, count(*) AS n
+  FROM (SELECT DISTINCT * FROM late_lines WHERE product_code IS NOT NULL) GROUP BY product_code)
+SELECT coalesce(o.item, i.item) AS item, coalesce(o.freq, 0) + coalesce(i.n, 0) AS freq
+FROM occurrences o FULL OUTER JOIN inc i ON o.item = i.item
+"""

@@ -233,3 +233,79 @@ def shared_brand_rules_top100(
     """Brand rules of orders (order lines joined to parts), the 100 most confident."""
     sets = _brand_sets(tables.order_brand_lines(spark, data_dir))
     return preview(library_rules(sets, min_support, min_confidence), 100)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+# The library support as the jobs resolve it: 0.0001 unless that means a
+# minimum count of one, then 0.005.
+_LIBRARY_CUTOFF_CTE = """
+sets AS (SELECT doc_id, list_distinct(product_codes) AS s FROM basket_docs WHERE product_codes IS NOT NULL),
+n AS (SELECT count(*)::DOUBLE AS n FROM sets),
+cutoff AS (
+  SELECT CASE WHEN ceil(0.0001::DOUBLE * n) > 1 THEN ceil(0.0001::DOUBLE * n) ELSE ceil(0.005::DOUBLE * n) END AS m
+  FROM n)
+"""
+
+FREQUENT_ITEMSETS_LEVELWISE_SQL = f"""
+WITH {_LIBRARY_CUTOFF_CTE},
+members AS (SELECT doc_id, unnest(s) AS item FROM sets),
+l1 AS (SELECT item, count(*) AS freq FROM members GROUP BY item HAVING count(*) >= (SELECT m FROM cutoff)),
+fm AS (SELECT * FROM members WHERE item IN (SELECT item FROM l1)),
+l2 AS (
+  SELECT a.item AS i1, b.item AS i2, count(*) AS freq FROM fm a JOIN fm b ON a.doc_id = b.doc_id AND a.item < b.item
+  GROUP BY 1, 2 HAVING count(*) >= (SELECT m FROM cutoff)),
+p2 AS (
+  SELECT a.doc_id, a.item AS i1, b.item AS i2 FROM fm a JOIN fm b ON a.doc_id = b.doc_id AND a.item < b.item
+  WHERE (a.item, b.item) IN (SELECT (i1, i2) FROM l2)),
+l3 AS (
+  SELECT p2.i1, p2.i2, c.item AS i3, count(*) AS freq FROM p2 JOIN fm c ON c.doc_id = p2.doc_id AND c.item > p2.i2
+  GROUP BY 1, 2, 3 HAVING count(*) >= (SELECT m FROM cutoff))
+SELECT [item] AS items, freq, 1 AS size FROM l1
+UNION ALL SELECT [i1, i2], freq, 2 FROM l2
+UNION ALL SELECT [i1, i2, i3], freq, 3 FROM l3
+"""
+
+RECOMMEND_FROM_STORED_RULES_SQL = """
+WITH baskets AS (SELECT doc_id, transaction_id, coalesce(list_distinct(product_codes), []::BIGINT[]) AS s FROM basket_docs),
+rules AS (SELECT DISTINCT antecedent, consequent FROM rule_docs),
+hits AS (
+  SELECT b.doc_id, unnest(r.consequent) AS c FROM baskets b JOIN rules r ON list_has_all(b.s, r.antecedent))
+SELECT b.doc_id, b.transaction_id,
+       coalesce(list_sort(list_distinct(list(h.c) FILTER (WHERE h.c IS NOT NULL AND NOT list_contains(b.s, h.c)))),
+                []::BIGINT[]) AS prediction
+FROM baskets b LEFT JOIN hits h USING (doc_id) GROUP BY b.doc_id, b.transaction_id
+"""
+
+RULE_STORE_DEDUP_SQL = """
+SELECT doc_id, antecedent, consequent, confidence, lift, support FROM (
+  SELECT *, row_number() OVER (PARTITION BY antecedent, consequent ORDER BY doc_id DESC) AS rn FROM rule_docs)
+WHERE rn = 1
+"""
+
+# Brand rules of orders: every subset of every brand basket is enumerated by a
+# recursive CTE (brand baskets are short), then counted and split.
+SHARED_BRAND_RULES_TOP100_SQL = """
+WITH RECURSIVE
+brand_lines AS (
+  SELECT l.l_orderkey AS tid, p.p_brand AS brand FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey),
+members AS (SELECT DISTINCT tid, brand FROM brand_lines WHERE brand IS NOT NULL),
+n AS (SELECT count(DISTINCT tid)::DOUBLE AS n FROM brand_lines),
+cutoff AS (SELECT ceil(0.002::DOUBLE * n) AS m FROM n),
+singles AS (SELECT brand FROM members GROUP BY brand HAVING count(*) >= (SELECT m FROM cutoff)),
+fm AS (SELECT * FROM members WHERE brand IN (SELECT brand FROM singles)),
+subsets(tid, items, last) AS (
+  SELECT tid, [brand], brand FROM fm
+  UNION ALL
+  SELECT s.tid, list_append(s.items, f.brand), f.brand FROM subsets s JOIN fm f ON f.tid = s.tid AND f.brand > s.last),
+itemsets AS (SELECT items, count(*) AS freq FROM subsets GROUP BY items HAVING count(*) >= (SELECT m FROM cutoff)),
+splits AS (
+  SELECT items, freq, unnest(items) AS c FROM itemsets WHERE len(items) >= 2),
+rules AS (
+  SELECT list_filter(s.items, lambda x: x <> s.c) AS antecedent, [s.c] AS consequent,
+         s.freq / a.freq AS confidence, (s.freq / a.freq) / (k.freq / (SELECT n FROM n)) AS lift,
+         s.freq / (SELECT n FROM n) AS support
+  FROM splits s JOIN itemsets a ON a.items = list_filter(s.items, lambda x: x <> s.c) JOIN itemsets k ON k.items = [s.c])
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) AS INTEGER) AS rank, *
+FROM rules WHERE confidence >= 0.15::DOUBLE ORDER BY rank LIMIT 100
+"""

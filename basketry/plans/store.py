@@ -145,3 +145,118 @@ def publish_basket_messages(spark: SparkSession, data_dir: str, topic_path: str
     )
     published.write.mode("append").parquet(topic)
     return spark.read.parquet(topic).select("doc_id", "value")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+BASKET_SIZES_SQL = """
+SELECT doc_id, transaction_id, CAST(len(product_codes) AS INTEGER) AS n_items FROM basket_docs
+"""
+
+EXPLODE_BASKET_ITEMS_SQL = """
+SELECT doc_id, transaction_id,
+       unnest(CASE WHEN len(coalesce(product_codes, [])) = 0 THEN [NULL::BIGINT] ELSE product_codes END) AS item
+FROM basket_docs
+"""
+
+BASKET_COUNT_SQL = "SELECT count(*) AS n FROM basket_docs"
+
+BASKET_SIZE_HISTOGRAM_SQL = """
+SELECT CAST(len(product_codes) AS INTEGER) AS n_items, count(*) AS n_baskets FROM basket_docs GROUP BY 1
+"""
+
+LOAD_SALES_BASKETS_SQL = """
+SELECT transaction_id, coalesce(list_sort(list_distinct(list(product_code))), []::BIGINT[]) AS product_codes
+FROM store_lines GROUP BY transaction_id
+"""
+
+LOAD_SALES_BASKET_LISTS_SQL = """
+SELECT transaction_id,
+       coalesce(list(product_code ORDER BY line_no, product_code) FILTER (WHERE product_code IS NOT NULL), []::BIGINT[])
+         AS product_codes
+FROM store_lines GROUP BY transaction_id
+"""
+
+READ_SALES_LINES_SQL = "SELECT * FROM store_lines WHERE product_code IS NOT NULL"
+
+TRANSACTION_IDS_SQL = "SELECT DISTINCT transaction_id FROM store_lines ORDER BY transaction_id"
+
+FIRST_DOCUMENTS_CTE = """
+first_docs AS (
+  SELECT doc_id, transaction_id, product_codes FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY doc_id) AS rn FROM basket_docs)
+  WHERE rn = 1)
+"""
+
+UPSERT_LATE_LINES_SQL = f"""
+WITH {FIRST_DOCUMENTS_CTE},
+new_lines AS (SELECT DISTINCT * FROM late_lines WHERE product_code IS NOT NULL),
+new AS (
+  SELECT transaction_id, list(product_code ORDER BY arrived_at, line_no, product_code) AS new_codes
+  FROM new_lines GROUP BY transaction_id)
+SELECT coalesce(s.transaction_id, n.transaction_id) AS transaction_id,
+       CASE WHEN n.new_codes IS NULL THEN s.product_codes
+            ELSE list_concat(coalesce(s.product_codes, []::BIGINT[]), n.new_codes) END AS product_codes
+FROM first_docs s FULL OUTER JOIN new n ON s.transaction_id = n.transaction_id
+"""
+
+BASKET_STORE_COMPACTION_SQL = f"WITH {FIRST_DOCUMENTS_CTE} SELECT * FROM first_docs"
+
+FIND_TRANSACTIONS_SQL = f"""
+WITH {FIRST_DOCUMENTS_CTE}
+SELECT transaction_id, doc_id, product_codes FROM first_docs
+WHERE transaction_id IN (SELECT transaction_id FROM late_lines)
+"""
+
+READ_BASKET_STORE_SQL = """
+SELECT * FROM basket_docs
+WHERE product_codes IS NOT NULL AND len(list_filter(product_codes, lambda x: x IS NULL)) = 0
+"""
+
+DROP_SHORT_BASKETS_SQL = "SELECT * FROM basket_docs WHERE len(product_codes) >= 2"
+
+DISTINCT_BASKETS_SQL = """
+SELECT DISTINCT list_sort(list_distinct(product_codes)) AS items FROM basket_docs WHERE product_codes IS NOT NULL
+"""
+
+DISTINCT_BASKET_ITEM_COUNTS_SQL = f"""
+WITH sets AS ({DISTINCT_BASKETS_SQL})
+SELECT item, count(*) AS freq FROM (SELECT unnest(items) AS item FROM sets) GROUP BY item HAVING count(*) >= 3
+"""
+
+SAMPLE_BASKETS_SQL = """
+SELECT * FROM basket_docs ORDER BY md5('42:' || doc_id), doc_id LIMIT 1000
+"""
+
+WITH_CONSTANT_COLUMN_SQL = "SELECT *, 'escape!' AS life_goal FROM products"
+
+ENCODE_MESSAGES_SQL = """
+SELECT doc_id,
+       CASE WHEN product_codes IS NULL THEN to_json([{'TransactionID': transaction_id}])
+            ELSE to_json([{'TransactionID': transaction_id, 'ProductCode': product_codes}]) END::VARCHAR AS value
+FROM basket_docs
+"""
+
+DECODED_MESSAGES_CTE = """
+elements AS (
+  SELECT msg_offset, ts, value,
+         CASE WHEN NOT json_valid(value) THEN NULL
+              WHEN json_type(value::JSON) = 'ARRAY' THEN json_extract(value, '$[0]')
+              WHEN json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS el
+  FROM messages),
+decoded AS (
+  SELECT msg_offset, ts, value,
+         CAST(json_extract(el, '$.TransactionID') AS BIGINT) AS transaction_id,
+         from_json(json_extract(el, '$.ProductCode'), '["BIGINT"]') AS product_codes
+  FROM elements)
+"""
+
+DECODE_MESSAGES_SQL = f"WITH {DECODED_MESSAGES_CTE} SELECT msg_offset, transaction_id, product_codes FROM decoded"
+
+PUBLISH_BASKET_MESSAGES_SQL = f"""
+WITH sampled AS ({SAMPLE_BASKETS_SQL})
+SELECT doc_id,
+       CASE WHEN product_codes IS NULL THEN to_json([{{'TransactionID': transaction_id}}])
+            ELSE to_json([{{'TransactionID': transaction_id, 'ProductCode': product_codes}}]) END::VARCHAR AS value
+FROM sampled
+"""

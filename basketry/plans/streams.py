@@ -19,6 +19,7 @@ from basketry.operators.messages import basket_rows
 from basketry.operators.rules import single_consequent_rules
 from basketry.plans.common import LIBRARY_CONFIDENCE, resolve_support
 from basketry.plans.library import library_rules
+from basketry.plans.store import DECODED_MESSAGES_CTE, UPSERT_LATE_LINES_SQL
 from basketry.operators.itemsets import mining_baskets
 from basketry.session import scratch_path
 from basketry.sources import tables
@@ -188,3 +189,85 @@ def stream_window_rules(
         F.timestamp_seconds(F.unix_seconds("window_start") + 3600).alias("window_end"),
         "antecedent", "consequent", "confidence", "lift", "support",
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+_BASKETS_CTE = f"""{DECODED_MESSAGES_CTE},
+baskets AS (SELECT * FROM decoded WHERE product_codes IS NOT NULL)
+"""
+
+_WINDOW_COUNTS_CTE = f"""{_BASKETS_CTE},
+pane_items AS (SELECT floor(epoch(ts) / 10) * 10 AS p, unnest(product_codes) AS item FROM baskets),
+window_items AS (SELECT p - 10 * j AS ws, item FROM pane_items, range(0, 60) t(j) WHERE item IS NOT NULL),
+window_counts AS (
+  SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 600) AS window_end, item, count(*) AS freq
+  FROM window_items GROUP BY ws, item)
+"""
+
+STREAM_BATCH_COUNTS_SQL = f"""
+WITH {_BASKETS_CTE}
+SELECT to_timestamp(floor(epoch(ts) / 10) * 10) AS window_start, to_timestamp(floor(epoch(ts) / 10) * 10 + 10) AS window_end,
+       count(*) AS n
+FROM baskets GROUP BY 1, 2
+"""
+
+STREAM_ITEM_WINDOW_COUNTS_SQL = f"WITH {_WINDOW_COUNTS_CTE} SELECT * FROM window_counts"
+
+STREAM_TOP_FIVE_SQL = f"""
+WITH {_WINDOW_COUNTS_CTE}
+SELECT * FROM (
+  SELECT window_start, window_end,
+         CAST(row_number() OVER (PARTITION BY window_start ORDER BY freq DESC, item) AS INTEGER) AS rank, item, freq
+  FROM window_counts)
+WHERE rank <= 5
+"""
+
+READ_BASKET_STREAM_SQL = f"WITH {_BASKETS_CTE} SELECT msg_offset, ts, transaction_id, product_codes FROM baskets"
+
+STREAM_BAD_MESSAGES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT msg_offset, ts, value,
+       CASE WHEN NOT json_valid(value) THEN 'unparsable'
+            ELSE CASE WHEN json_type(value::JSON) NOT IN ('ARRAY', 'OBJECT') THEN 'unparsable'
+                      WHEN json_type(value::JSON) = 'ARRAY' AND json_array_length(value::JSON) = 0 THEN 'empty'
+                      ELSE 'no_items' END END AS reason
+FROM decoded WHERE product_codes IS NULL
+"""
+
+STREAM_RECOMMENDATIONS_SQL = f"""
+WITH {_BASKETS_CTE},
+sets AS (SELECT msg_offset, transaction_id, list_distinct(product_codes) AS s FROM baskets),
+rules AS (SELECT DISTINCT antecedent, consequent FROM rule_docs),
+hits AS (SELECT b.msg_offset, unnest(r.consequent) AS c FROM sets b JOIN rules r ON list_has_all(b.s, r.antecedent))
+SELECT b.msg_offset, b.transaction_id,
+       coalesce(list_sort(list_distinct(list(h.c) FILTER (WHERE h.c IS NOT NULL AND NOT list_contains(b.s, h.c)))),
+                []::BIGINT[]) AS prediction
+FROM sets b LEFT JOIN hits h USING (msg_offset) GROUP BY b.msg_offset, b.transaction_id
+"""
+
+STREAM_UPSERT_LATE_LINES_SQL = UPSERT_LATE_LINES_SQL
+
+STREAM_WINDOW_PAIR_COUNTS_SQL = f"""
+WITH {_BASKETS_CTE},
+sets AS (SELECT msg_offset, floor(epoch(ts) / 3600) * 3600 AS ws, list_distinct(product_codes) AS s FROM baskets),
+members AS (SELECT msg_offset, ws, unnest(s) AS item FROM sets)
+SELECT to_timestamp(a.ws) AS window_start, to_timestamp(a.ws + 3600) AS window_end, a.item AS item_a, b.item AS item_b,
+       count(*) AS freq
+FROM members a JOIN members b ON a.msg_offset = b.msg_offset AND a.item < b.item
+GROUP BY a.ws, a.item, b.item HAVING count(*) >= 3
+"""
+
+STREAM_LATE_ROWS_SQL = """
+WITH prior AS (
+  SELECT msg_offset, ts, max(ts) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ts
+  FROM messages)
+SELECT msg_offset, ts, max_prior_ts, (epoch_us(max_prior_ts) - epoch_us(ts)) / 1000000.0 AS lateness_seconds
+FROM prior WHERE epoch_us(max_prior_ts) - epoch_us(ts) > 10000000
+"""
+
+STREAM_DEDUP_ITEM_COUNTS_SQL = "WITH kept AS (\n" + """
+  SELECT * FROM messages m WHERE NOT EXISTS (
+    SELECT 1 FROM messages o
+    WHERE o.value = m.value AND o.msg_offset < m.msg_offset AND o.ts <= m.ts AND o.ts >= m.ts - INTERVAL 60 SECOND)),
+""" + _WINDOW_COUNTS_CTE.replace("FROM messages)", "FROM kept)") + " SELECT * FROM window_counts"

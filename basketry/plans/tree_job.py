@@ -16,6 +16,7 @@ from basketry.operators import items as I
 from basketry.operators import tree as TR
 from basketry.operators.itemsets import levelwise_itemsets
 from basketry.operators.rules import all_split_rules
+from basketry.plans.items import ordered_baskets_cte
 from basketry.plans.common import TREE_CONFIDENCE, TREE_SUPPORT
 from basketry.sources import tables
 
@@ -97,3 +98,32 @@ def tree_rules_job(
     """Rules from every split of every tree itemset, confidence at least ``min_confidence``."""
     itemsets = tree_itemsets(tables.basket_docs(spark, data_dir), min_support, min_count)
     return all_split_rules(itemsets, min_confidence)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+_TREE_CTE = f"""
+{ordered_baskets_cte(TREE_SUPPORT)},
+paths AS (SELECT o[1:p] AS path FROM (SELECT o, unnest(range(1, len(o) + 1)) AS p FROM ordered)),
+tree AS (SELECT path, path[len(path)] AS item, CAST(len(path) AS INTEGER) AS depth, count(*) AS freq FROM paths GROUP BY path),
+nodes AS (SELECT path, path[1:depth - 1] AS prefix, item AS x, freq FROM tree WHERE depth >= 2),
+one AS (SELECT path, prefix, x, freq, unnest(range(1, len(prefix) + 1)) AS i FROM nodes),
+two AS (SELECT path, prefix, x, freq, i, unnest(range(i + 1, len(prefix) + 1)) AS j FROM one),
+expanded AS (
+  SELECT path, [prefix[i], x] AS items, freq FROM one
+  UNION ALL SELECT path, [prefix[i], prefix[j], x] AS items, freq FROM two)
+"""
+
+PREFIX_TREE_SQL = f"WITH {_TREE_CTE} SELECT * FROM tree"
+
+MERGE_PREFIX_TREES_SQL = PREFIX_TREE_SQL
+
+CONDITIONAL_PATTERN_BASE_SQL = f"WITH {_TREE_CTE} SELECT item, path[1:depth - 1] AS prefix, freq FROM tree"
+
+EXPAND_PATTERNS_SQL = f"WITH {_TREE_CTE} SELECT * FROM expanded"
+
+MINE_ITEMSETS_FROM_TREE_SQL = f"""
+WITH {_TREE_CTE}
+SELECT list_sort(items) AS items, sum(freq)::BIGINT AS freq FROM expanded GROUP BY list_sort(items)
+HAVING sum(freq) >= (SELECT min(freq) FROM ranked)
+"""

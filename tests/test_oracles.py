@@ -1,0 +1,23 @@
+"""Every job with a DuckDB statement of its result agrees with it on the sf0.01 tables."""
+
+import pytest
+
+from tests.helpers import compare, data_dir, rows_of_spark, run_sql
+from tests.oracle_cases import CASES
+
+# Jobs whose result order is part of the contract.
+ORDERED = {"transaction_ids"}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, name):
+    job, sql = CASES[name]
+    folder = data_dir("sf0.01")
+    cols, expected = run_sql(folder, sql)
+    df = job(spark, folder)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = rows_of_spark(df)
+    diff = compare(got, expected)
+    assert diff is None, diff
+    if name in ORDERED:
+        assert [r[0] for r in got] == [r[0] for r in expected]
