@@ -90,46 +90,33 @@ def distinct_basket_item_counts(baskets: DataFrame, min_count: int = 3, items: s
 
 
 # ---------------------------------------------------------------- ordering by the header table
-
-
-def header_ranks(header: DataFrame) -> Column:
-    """The header table as a map item -> rank, evaluated once as a scalar subquery.
-
-    The header table holds only frequent items, so the map has fewer than
-    (mean basket length) / min_support entries at any data size; it travels
-    with the tasks like a broadcast and saves shuffling every basket item.
-    """
-    return header.select(F.map_from_entries(F.collect_list(F.struct("item", "rank")))).scalar()
-
-
-_RANKS = "_header_ranks"
-
-
-def _frequent_only(items: str) -> Column:
-    return F.filter(non_null_items(items), lambda x: F.map_contains_key(F.col(_RANKS), x))
+#
+# The header table holds only frequent items: fewer than (mean basket length)
+# / min_support rows at any data size, so it is broadcast to the tasks.
+# (A map column would be smaller to ship, but Spark looks keys up in a map
+# column by a linear scan, which costs more than the join.)
 
 
 def keep_frequent_items(baskets: DataFrame, header: DataFrame, items: str = ITEMS) -> DataFrame:
     """One row per list element whose item is in the header table, repeats kept."""
     keep = [c for c in baskets.columns if c != items]
-    return (
-        baskets.withColumn(_RANKS, header_ranks(header))
-        .select(*keep, F.explode(_frequent_only(items)).alias("item"))
-    )
+    exploded = baskets.select(*keep, F.explode(non_null_items(items)).alias("item"))
+    return exploded.join(F.broadcast(header.select("item")), "item", "left_semi").select(*keep, "item")
 
 
 def order_baskets(
     baskets: DataFrame, header: DataFrame, items: str = ITEMS, out: str = "ordered_items", min_size: int = 2
 ) -> DataFrame:
-    """Each basket as its distinct frequent items in header order; shorter than ``min_size`` dropped."""
+    """Each basket as its distinct frequent items in header order; shorter than ``min_size`` dropped.
+
+    ``baskets`` must have a unique key among its other columns (doc_id).
+    """
     keep = [c for c in baskets.columns if c != items]
-    kept = F.array_distinct(_frequent_only(items))
-    ranked = F.transform(kept, lambda x: F.struct(F.try_element_at(F.col(_RANKS), x).alias("r"), x.alias("i")))
-    ordered = F.transform(F.array_sort(ranked), lambda s: s.getField("i"))
-    return (
-        baskets.withColumn(_RANKS, header_ranks(header))
-        .select(*keep, ordered.alias(out))
-        .where(F.size(out) >= min_size)
+    exploded = baskets.select(*keep, F.explode(F.array_distinct(non_null_items(items))).alias("item"))
+    ranked = exploded.join(F.broadcast(header.select("item", "rank")), "item")
+    grouped = ranked.groupBy(*keep).agg(F.array_sort(F.collect_list(F.struct("rank", "item"))).alias("_r"))
+    return grouped.where(F.size("_r") >= min_size).select(
+        *keep, F.transform("_r", lambda s: s.getField("item")).alias(out)
     )
 
 

@@ -74,46 +74,39 @@ def pair_rules(
     )
 
 
-def pair_lift_table(baskets: DataFrame, min_pair: int | None = None, items: str = "product_codes") -> DataFrame:
+def pair_lift_table(
+    baskets: DataFrame, min_pair: int | None = None, items: str = "product_codes", key: str = "doc_id"
+) -> DataFrame:
     """Co-occurrence, confidences and lift of every pair held by at least ``min_pair`` baskets.
 
-    Baskets are the non-null lists, compared as sets.  Items held by fewer than
-    ``min_pair`` baskets cannot be in a counted pair, so lists are pruned to
-    the items that pass before pairs are generated.  The map of passing items
-    has at most (total items) / ``min_pair`` entries.
+    Baskets are the non-null lists, compared as sets; ``key`` identifies a
+    basket.  Items held by fewer than ``min_pair`` baskets cannot be in a
+    counted pair, so lists are pruned to the items that pass before pairs are
+    generated.  The passing items number at most (total items) / ``min_pair``
+    and are broadcast.
     """
-    sets = baskets.where(F.col(items).isNotNull()).select(item_set(items).alias("s"))
+    sets = baskets.where(F.col(items).isNotNull()).select(key, item_set(items).alias("s"))
     n = sets.select(F.count(F.lit(1))).scalar()
     threshold = F.lit(min_pair) if min_pair is not None else F.ceil(F.lit(0.0002) * n)
-    singles = (
-        sets.select(F.explode("s").alias("item"))
-        .groupBy("item")
-        .agg(F.count(F.lit(1)).alias("n_x"))
-        .where(F.col("n_x") >= threshold)
-    )
-    passing = singles.select(F.map_from_entries(F.collect_list(F.struct("item", "n_x")))).scalar()
-    pruned = sets.withColumn("_m", passing).select(
-        "_m", F.filter("s", lambda x: F.map_contains_key(F.col("_m"), x)).alias("s")
-    )
-    exploded = pruned.where(F.size("s") >= 2).select("s", F.posexplode("s").alias("_pos", "item_a"))
+    members = sets.select(key, F.explode("s").alias("item"))
+    singles = members.groupBy("item").agg(F.count(F.lit(1)).alias("n_x")).where(F.col("n_x") >= threshold)
+    kept = members.join(F.broadcast(singles.select("item")), "item", "left_semi")
+    pruned = kept.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias("s")).where(F.size("s") >= 2)
+    exploded = pruned.select("s", F.posexplode("s").alias("_pos", "item_a"))
     pairs = exploded.select("item_a", F.explode(F.slice("s", F.col("_pos") + 2, F.size("s"))).alias("item_b"))
-    counted = (
-        pairs.groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_ab"))
-        .where(F.col("n_ab") >= threshold)
-        .withColumn("_m", passing)
-    )
-    n_a = F.element_at(F.col("_m"), F.col("item_a"))
-    n_b = F.element_at(F.col("_m"), F.col("item_b"))
+    counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_ab")).where(F.col("n_ab") >= threshold)
+    a = F.broadcast(singles.select(F.col("item").alias("item_a"), F.col("n_x").alias("n_a")))
+    b = F.broadcast(singles.select(F.col("item").alias("item_b"), F.col("n_x").alias("n_b")))
+    joined = counted.join(a, "item_a").join(b, "item_b")
     n_ab = F.col("n_ab").cast("double")
-    return counted.select(
+    return joined.select(
         "item_a",
         "item_b",
         "n_ab",
-        n_a.alias("n_a"),
-        n_b.alias("n_b"),
+        "n_a",
+        "n_b",
         (n_ab / n).alias("support"),
-        (n_ab / n_a).alias("confidence_ab"),
-        (n_ab / n_b).alias("confidence_ba"),
-        (n_ab * n.cast("double") / (n_a.cast("double") * n_b.cast("double"))).alias("lift"),
+        (n_ab / F.col("n_a")).alias("confidence_ab"),
+        (n_ab / F.col("n_b")).alias("confidence_ba"),
+        (n_ab * n.cast("double") / (F.col("n_a").cast("double") * F.col("n_b").cast("double"))).alias("lift"),
     )

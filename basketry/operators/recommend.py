@@ -1,13 +1,17 @@
 """Suggested items per basket from a rule table, as a distributed containment join.
 
 A rule applies to a basket when all its antecedent items are in the basket.
-Rules are first grouped by antecedent (one row per distinct antecedent with
-all its consequents), and each antecedent is keyed on its rarest item, so a
-basket meets only the antecedents whose rarest item it holds.  Exploded basket
-items are joined to that key through ``lookup_join``: a broadcast when the
-antecedent table is small, a salted shuffle otherwise, so a hot item cannot
-overload one task.  The containment test and the final union per basket stay
-in JVM expressions.
+Rules are first folded into one row per distinct antecedent holding all its
+consequents.  Each antecedent is keyed on its two rarest items (its only item
+when it has one), and each basket probes with every single item and every
+pair of its items, so a basket meets only antecedents whose two rarest items
+it holds.  Keying on one item is not selective enough: with 50,000
+antecedents, a common item is the rarest member of thousands of them.
+
+The probe join goes through ``lookup_join``: a broadcast when the antecedent
+table is small, a salted shuffle otherwise, so a hot key cannot overload a
+task.  The containment test is a JVM array expression, and every basket
+(with or without a match) is assembled in a single aggregation.
 """
 
 from __future__ import annotations
@@ -22,22 +26,68 @@ from basketry.operators.joins import lookup_join
 
 
 def antecedent_groups(rules: DataFrame, item_freq: DataFrame | None = None) -> DataFrame:
-    """One row per distinct antecedent: (antecedent, key_item, consequents).
+    """One row per distinct antecedent: (antecedent, key, consequents).
 
-    ``key_item`` is the antecedent item with the smallest count in
-    ``item_freq`` (item, freq); without counts, the first item.
+    ``key`` holds the antecedent's two rarest items by ``item_freq`` (item,
+    freq), ascending; without counts, its two smallest items.
     """
     groups = rules.groupBy("antecedent").agg(
         F.array_distinct(F.flatten(F.collect_list("consequent"))).alias("consequents")
     )
     if item_freq is None:
-        return groups.withColumn("key_item", F.element_at("antecedent", 1))
+        return groups.withColumn("key", F.slice(F.array_sort("antecedent"), 1, 2))
     members = groups.select("antecedent", F.explode("antecedent").alias("item"))
-    counts = members.join(item_freq.select("item", "freq"), "item", "left").fillna(0, ["freq"])
-    keys = counts.groupBy("antecedent").agg(F.min_by("item", F.struct("freq", "item")).alias("key_item"))
+    counted = members.join(item_freq.select("item", "freq"), "item", "left").fillna(0, ["freq"])
+    rarest = counted.groupBy("antecedent").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("freq", "item"))), 1, 2).alias("_r")
+    )
+    keys = rarest.select("antecedent", F.array_sort(F.transform("_r", lambda s: s.getField("item"))).alias("key"))
     return groups.join(keys, "antecedent")
 
 
+def probe_keys(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every single item and every pair of items of each basket set ``_set``."""
+    exploded = sets.select(*keys, "_set", F.posexplode("_set").alias("_p", "_a"))
+    singles = exploded.select(*keys, "_set", F.array("_a").alias("key"))
+    pairs = exploded.select(
+        *keys, "_set", "_a", F.explode(F.slice("_set", F.col("_p") + 2, F.size("_set"))).alias("_b")
+    ).select(*keys, "_set", F.array("_a", "_b").alias("key"))
+    return singles.unionByName(pairs)
+
+
+def recommend_with_groups(
+    baskets: DataFrame,
+    groups: DataFrame,
+    key_cols: Sequence[str] = ("doc_id",),
+    items: str = "product_codes",
+    out: str = "prediction",
+    keep_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Suggestions from prepared antecedent groups (see ``antecedent_groups``)."""
+    keys = list(key_cols)
+    carried = [c for c in keep_cols if c not in keys]
+    base = baskets.select(*keys, *carried, item_set(items).alias("_set"))
+    probes = probe_keys(base.select(*keys, "_set"), keys)
+    candidates = lookup_join(probes, groups.select("key", "antecedent", "consequents"), ["key"], salt_by=keys)
+    hits = candidates.where(is_subset("antecedent", "_set")).select(*keys, F.col("consequents").alias("_c"))
+    everything = base.select(*keys, *carried, "_set", F.lit(None).cast("array<bigint>").alias("_c")).unionByName(
+        hits.select(
+            *keys,
+            *[F.lit(None).cast(base.schema[c].dataType).alias(c) for c in carried],
+            F.lit(None).cast("array<bigint>").alias("_set"),
+            "_c",
+        )
+    )
+    grouped = everything.groupBy(*keys).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
+        F.first("_set", ignorenulls=True).alias("_set"),
+        F.flatten(F.collect_list("_c")).alias("_cands"),
+    )
+    own = F.coalesce("_set", F.array().cast("array<bigint>"))
+    prediction = F.array_sort(F.array_except(F.array_distinct("_cands"), own))
+    return grouped.select(*keys, *carried, prediction.alias(out))
+
+
 def recommend(
     baskets: DataFrame,
     rules: DataFrame,
@@ -51,27 +101,8 @@ def recommend(
 
     Every basket row appears once (``key_cols`` must identify it); no match,
     an empty list or a null list gives an empty array.  ``keep_cols`` are
-    carried through unchanged.
+    carried through unchanged.  ``item_freq`` (item, freq) picks selective
+    keys; without it the two smallest antecedent items are used.
     """
-    keys = list(key_cols)
-    carried = [c for c in keep_cols if c not in keys]
-    groups = antecedent_groups(rules, item_freq)
-    sets = baskets.select(*keys, *carried, item_set(items).alias("_set"))
-    exploded = sets.select(*keys, *carried, "_set", F.explode_outer("_set").alias("key_item"))
-    joined = lookup_join(
-        exploded,
-        groups.select("key_item", "antecedent", "consequents"),
-        ["key_item"],
-        how="left",
-        salt_by=keys,
-    )
-    hit = F.when(
-        F.col("antecedent").isNotNull() & is_subset("antecedent", "_set"), F.col("consequents")
-    )
-    grouped = joined.groupBy(*keys).agg(
-        *[F.any_value(c).alias(c) for c in carried],
-        F.any_value("_set").alias("_set"),
-        F.flatten(F.collect_list(hit)).alias("_cands"),
-    )
-    prediction = F.array_sort(F.array_except(F.array_distinct("_cands"), F.coalesce("_set", F.array().cast("array<bigint>"))))
-    return grouped.select(*keys, *carried, prediction.alias(out))
+    groups = antecedent_groups(rules.select("antecedent", "consequent"), item_freq)
+    return recommend_with_groups(baskets, groups, key_cols, items, out, keep_cols)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.operators.items import item_occurrences
 from basketry.operators.itemsets import levelwise_itemsets
+from basketry.operators.recommend import antecedent_groups
 from basketry.operators.lateness import drop_resent, late_messages
 from basketry.operators.messages import basket_rows
 from basketry.operators.rules import single_consequent_rules
@@ -83,8 +85,9 @@ def stream_bad_messages(spark: SparkSession, data_dir: str, trigger: dict | None
 def stream_recommendations(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Suggestions from the stored rules for every decoded message."""
     work = scratch_path(spark, "stream-suggestions")
-    tables.rule_docs(spark, data_dir).select("antecedent", "consequent").write.parquet(f"{work}/rules")
-    _run(J.start_recommendations(_messages(spark, data_dir), f"{work}/rules", f"{work}/out", f"{work}/checkpoint",
+    docs = tables.basket_docs(spark, data_dir)
+    antecedent_groups(tables.rule_docs(spark, data_dir), item_occurrences(docs)).write.parquet(f"{work}/groups")
+    _run(J.start_recommendations(_messages(spark, data_dir), f"{work}/groups", f"{work}/out", f"{work}/checkpoint",
                                  trigger=trigger or BOUNDED))
     return _read_suggestions(spark, f"{work}/out")
 
@@ -105,13 +108,13 @@ def stream_library_predictions(
     from basketry.streaming.sinks import path_exists
 
     work = work_path or scratch_path(spark, "stream-library")
-    rules_path = f"{work}/rules"
-    if not path_exists(spark, f"{rules_path}/_SUCCESS"):
-        sets = mining_baskets(tables.basket_docs(spark, data_dir))
-        library_rules(sets, resolve_support(sets, min_support), LIBRARY_CONFIDENCE).select(
-            "antecedent", "consequent"
-        ).write.mode("overwrite").parquet(rules_path)
-    _run(J.start_recommendations(_messages(spark, data_dir), rules_path, f"{work}/out", f"{work}/checkpoint",
+    groups_path = f"{work}/rule-groups"
+    if not path_exists(spark, f"{groups_path}/_SUCCESS"):
+        docs = tables.basket_docs(spark, data_dir)
+        sets = mining_baskets(docs)
+        rules = library_rules(sets, resolve_support(sets, min_support), LIBRARY_CONFIDENCE)
+        antecedent_groups(rules, item_occurrences(docs)).write.mode("overwrite").parquet(groups_path)
+    _run(J.start_recommendations(_messages(spark, data_dir), groups_path, f"{work}/out", f"{work}/checkpoint",
                                  trigger=trigger or BOUNDED))
     return _read_suggestions(spark, f"{work}/out")
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.operators.baskets import first_document_per_transaction, merge_codes, new_codes_per_transaction
 from basketry.operators.messages import bad_messages, basket_rows
-from basketry.operators.recommend import recommend
+from basketry.operators.recommend import recommend_with_groups
 from basketry.streaming import sinks
 from basketry.streaming.windows import (
     hour_window,
@@ -213,19 +213,21 @@ def start_basket_decoder(
 
 
 def start_recommendations(
-    messages: DataFrame, rules_path: str, out_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, groups_path: str, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Suggestions for every decoded message from the rules stored at ``rules_path``.
+    """Suggestions for every decoded message from rules prepared at ``groups_path``.
 
-    Each micro-batch is a static frame, so the batch recommender runs on it
-    unchanged; the rules are read from storage, so a restart reuses them.
+    The rules are folded into antecedent groups once, before the stream
+    starts (``operators.recommend.antecedent_groups``), and stored, so a
+    restart reuses them.  Each micro-batch is a static frame, so the batch
+    recommender runs on it unchanged.
     """
     spark = messages.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rules = spark.read.parquet(rules_path)
+        groups = spark.read.parquet(groups_path)
         baskets = basket_rows(batch, keep=("msg_offset",))
-        out = recommend(baskets, rules, key_cols=("msg_offset",), keep_cols=("transaction_id",))
+        out = recommend_with_groups(baskets, groups, key_cols=("msg_offset",), keep_cols=("transaction_id",))
         sinks.write_changelog(out.select("msg_offset", "transaction_id", "prediction"), batch_id, out_path)
 
     return _start(messages, sink, checkpoint, trigger, mode="append")
