@@ -42,13 +42,20 @@ def late_messages(messages: DataFrame, allowed_seconds: float = 10.0) -> DataFra
 def drop_resent(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Drop messages repeating the value of a lower-offset message at most ``within_seconds`` earlier.
 
-    A range window per value over event time finds the lowest offset within
-    the preceding interval; the work per value is one sort, not a pairwise
-    comparison of its copies.
+    Rows are grouped by (value, time bucket of ``within_seconds``), and each
+    row is also copied into the next bucket as a reference, so every earlier
+    message within reach shares a group with the message it may make a copy.
+    A range window over event time then finds the lowest offset in the
+    preceding interval.  A value sent very often is thus split by time, and
+    the work per group is one sort, never a pairwise comparison.
     """
-    span = Window.partitionBy("value").orderBy(F.unix_micros("ts")).rangeBetween(-within_seconds * 1_000_000, 0)
-    return (
-        messages.withColumn("_first", F.min("msg_offset").over(span))
-        .where(F.col("_first") >= F.col("msg_offset"))
-        .drop("_first")
+    span_us = within_seconds * 1_000_000
+    cols = messages.columns
+    tagged = messages.select(*cols, F.floor(F.unix_micros("ts") / span_us).alias("_bucket"))
+    own = tagged.withColumn("_own", F.lit(True))
+    reference = tagged.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+    window = (
+        Window.partitionBy("value", "_bucket").orderBy(F.unix_micros("ts")).rangeBetween(-span_us, 0)
     )
+    judged = own.unionByName(reference).withColumn("_first", F.min("msg_offset").over(window))
+    return judged.where(F.col("_own") & (F.col("_first") >= F.col("msg_offset"))).select(*cols)

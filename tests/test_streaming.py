@@ -93,3 +93,20 @@ def test_stream_restart_and_late_row(spark):
     expected = {(secs(r.window_start), r.rank, r.item)
                 for r in top_k_per_window(sliding_item_counts(basket_rows(all_msgs)), 2).collect()}
     assert tops == expected
+
+
+def test_drop_resent_edges(spark):
+    from basketry.operators.lateness import drop_resent, late_messages
+
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    # Made-up topic rows: "a" resent after exactly 60 s and after 61 s, "b" with an earlier-offset copy
+    # carrying a later ts, "c" resent across a minute boundary.
+    rows = [(0, "a", at(0)), (1, "a", at(60)), (2, "a", at(121.5)), (3, "b", at(30)), (4, "b", at(20)),
+            (5, "c", at(59.9)), (6, "c", at(60.1)), (7, "d", at(5))]
+    msgs = spark.createDataFrame([(o, 0, None, v, t) for o, v, t in rows], schemas.MESSAGES)
+    kept = sorted(r.msg_offset for r in drop_resent(msgs).collect())
+    assert kept == [0, 2, 3, 4, 5, 7]
+    late = {r.msg_offset: r.lateness_seconds for r in late_messages(msgs).collect()}
+    expected = {3: 91.5, 4: 101.5, 5: 121.5 - 59.9, 6: 121.5 - 60.1, 7: 116.5}
+    assert late.keys() == expected.keys()
+    assert all(abs(late[k] - expected[k]) < 1e-6 for k in expected)
