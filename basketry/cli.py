@@ -28,7 +28,7 @@ from basketry.operators.recommend import recommend
 from basketry.operators.rules import all_split_rules, preview_rules, single_consequent_rules
 from basketry.plans.common import resolve_support
 from basketry.plans.tree_job import tree_itemsets
-from basketry.sources import basket_store, rule_store, sales
+from basketry.sources import basket_store, rule_store, sales, topic
 from basketry.streaming import jobs as J
 from basketry.streaming.source import read_message_stream
 
@@ -67,7 +67,11 @@ def load_sales(spark: SparkSession, args) -> None:
 def publish(spark: SparkSession, args) -> None:
     docs = basket_store.read_basket_store(spark, args.baskets, args.format)
     encoded = encode_messages(B.sample_baskets(docs, args.n, args.seed))
-    encoded.select(F.lit(None).cast("string").alias("key"), "value", "doc_id").write.mode("append").parquet(args.topic)
+    if args.kafka_servers:
+        options = {"kafka.bootstrap.servers": args.kafka_servers, "topic": args.kafka_topic}
+        topic.publish_messages(encoded.select("value"), fmt="kafka", options=options)
+    else:
+        topic.publish_messages(encoded, args.topic)
 
 
 def top_five(spark: SparkSession, args) -> None:
@@ -112,7 +116,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("publish")
     p.add_argument("--baskets", required=True)
     p.add_argument("--format", default="parquet")
-    p.add_argument("--topic", required=True)
+    p.add_argument("--topic")
+    p.add_argument("--kafka-servers")
+    p.add_argument("--kafka-topic")
     p.add_argument("--n", type=int, default=1000)
     p.add_argument("--seed", type=int, default=42)
     p = sub.add_parser("top-five")

@@ -21,6 +21,12 @@ from basketry.functions.arrays import item_set
 from basketry.session import default_parallelism, scratch_path
 
 
+def union_itemsets(frequent: DataFrame, itemsets: DataFrame) -> DataFrame:
+    """Single-item counts (item, freq) followed by mined itemsets (items, freq), as one itemset table."""
+    singles = frequent.select(F.array("item").alias("items"), F.col("freq").cast("long").alias("freq"))
+    return singles.unionByName(itemsets.select("items", F.col("freq").cast("long").alias("freq")))
+
+
 def mining_baskets(baskets: DataFrame, items: str = "product_codes", keep: Sequence[str] = ()) -> DataFrame:
     """Baskets as the miners see them: non-null lists as sets of non-null items, in ``items``."""
     return baskets.where(F.col(items).isNotNull()).select(*keep, item_set(items).alias("items"))

@@ -39,8 +39,13 @@ def merge_prefix_trees(*trees: DataFrame) -> DataFrame:
     return union.groupBy("path", "item", "depth").agg(F.sum("freq").cast("long").alias("freq"))
 
 
-def conditional_pattern_base(tree: DataFrame) -> DataFrame:
-    """Per node: its item, the path before it (empty at depth 1) and its count."""
+def conditional_pattern_base(tree: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Per node: its item, the path before it (empty at depth 1) and its count.
+
+    With ``items`` (a column ``item``), only the pattern bases of those items.
+    """
+    if items is not None:
+        tree = tree.join(items.select("item").distinct(), "item", "left_semi")
     return tree.select("item", F.slice("path", F.lit(1), F.col("depth") - 1).alias("prefix"), "freq")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -11,7 +11,7 @@ from basketry.operators import items as I
 from basketry.operators.messages import decode_messages as decode_rows
 from basketry.operators.messages import encode_messages as encode_rows
 from basketry.session import scratch_path
-from basketry.sources import basket_store, sales, tables
+from basketry.sources import basket_store, sales, tables, topic
 
 
 def basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,23 +128,12 @@ def publish_basket_messages(spark: SparkSession, data_dir: str, topic_path: str
                             n: int = 1000, seed: int = 42) -> DataFrame:
     """Publish a sample of stored baskets as messages to a file topic the stream reader can read.
 
-    Messages carry the topic's columns (offset, partition, no key, value,
-    publish time) plus the doc_id they came from.  Returns (doc_id, value) as
-    read back from the topic.
+    Returns (doc_id, value) as read back from the topic.
     """
     sampled = encode_rows(B.sample_baskets(tables.basket_docs(spark, data_dir), n, seed))
-    topic = topic_path or scratch_path(spark, "basket-topic")
-    offset = (F.row_number().over(Window.orderBy("doc_id")) - 1).cast("long")
-    published = sampled.select(
-        offset.alias("msg_offset"),
-        F.lit(0).alias("kafka_partition"),
-        F.lit(None).cast("string").alias("msg_key"),
-        "value",
-        F.current_timestamp().alias("ts"),
-        "doc_id",
-    )
-    published.write.mode("append").parquet(topic)
-    return spark.read.parquet(topic).select("doc_id", "value")
+    topic_path = topic_path or scratch_path(spark, "basket-topic")
+    topic.publish_messages(sampled, topic_path)
+    return spark.read.parquet(topic_path).select("doc_id", "value")
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.operators import baskets as B
 from basketry.operators import items as I
 from basketry.operators import tree as TR
-from basketry.operators.itemsets import levelwise_itemsets
+from basketry.operators.itemsets import levelwise_itemsets, union_itemsets
 from basketry.operators.rules import all_split_rules
 from basketry.plans.items import ordered_baskets_cte
 from basketry.plans.common import TREE_CONFIDENCE, TREE_SUPPORT
@@ -73,12 +73,11 @@ def tree_itemsets(docs: DataFrame, min_support: float = TREE_SUPPORT, min_count:
     """Itemsets of 2+ frequent items at the cutoff, plus single items with occurrence counts."""
     header, ordered = _header_and_ordered(docs, min_support)
     cutoff = _cutoff(header, min_count)
-    singles = header.select(F.array("item").alias("items"), "freq")
     if cutoff is None:
-        return singles
+        return union_itemsets(header, header.limit(0).select(F.array("item").alias("items"), "freq"))
     sets = ordered.select(F.col("doc_id").alias("basket_id"), F.array_sort("ordered_items").alias("items"))
     mined = levelwise_itemsets(sets, int(cutoff)).where(F.size("items") >= 2)
-    return mined.unionByName(singles)
+    return union_itemsets(header, mined)
 
 
 def tree_itemsets_job(
