@@ -16,7 +16,7 @@ from basketry import schemas
 from basketry.operators.items import item_occurrences
 from basketry.operators.itemsets import levelwise_itemsets
 from basketry.operators.recommend import antecedent_groups
-from basketry.operators.lateness import drop_resent, late_messages
+from basketry.operators.lateness import late_messages
 from basketry.operators.messages import basket_rows
 from basketry.operators.rules import single_consequent_rules
 from basketry.plans.common import LIBRARY_CONFIDENCE, resolve_support
@@ -27,7 +27,6 @@ from basketry.session import scratch_path
 from basketry.sources import tables
 from basketry.streaming import jobs as J
 from basketry.streaming.source import read_message_stream, read_table_stream
-from basketry.streaming.windows import sliding_item_counts
 
 BOUNDED = J.BOUNDED_TRIGGER
 
@@ -153,10 +152,13 @@ def stream_late_rows(spark: SparkSession, data_dir: str, allowed_seconds: float
     return late_messages(tables.messages(spark, data_dir), allowed_seconds)
 
 
-def stream_dedup_item_counts(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
-    """Sliding-window item counts after dropping resent copies of messages."""
-    kept = drop_resent(tables.messages(spark, data_dir), within_seconds)
-    return sliding_item_counts(basket_rows(kept))
+def stream_dedup_item_counts(spark: SparkSession, data_dir: str, within_seconds: int = 60,
+                             trigger: dict | None = None) -> DataFrame:
+    """Sliding-window item counts of the stream after dropping resent copies of messages."""
+    work = scratch_path(spark, "dedup-counts")
+    _run(J.start_dedup_pane_counts(_messages(spark, data_dir), work, f"{work}/checkpoint", within_seconds,
+                                   trigger=trigger or BOUNDED))
+    return J.read_dedup_sliding_counts(spark, work)
 
 
 def stream_window_rules(

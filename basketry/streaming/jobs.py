@@ -273,3 +273,65 @@ def read_upserted_store(spark: SparkSession, base_path: str, work_path: str) ->
         spark, f"{work_path}/changes", ["transaction_id"], "transaction_id bigint, product_codes array<bigint>"
     )
     return base.join(changed.select("transaction_id"), "transaction_id", "left_anti").unionByName(changed)
+
+
+# ---------------------------------------------------------------- resent copies removed in the stream
+
+SEEN_SCHEMA = "msg_offset long, value string, ts timestamp, hour long, batch_id long"
+DELTA_SCHEMA = "pane_start timestamp, item bigint, freq long"
+
+
+def start_dedup_pane_counts(
+    messages: DataFrame,
+    work_path: str,
+    checkpoint: str,
+    within_seconds: int = 60,
+    pane_seconds: int = 10,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Pane item counts of the messages that are not resent copies.
+
+    A message is a copy when a lower-offset message with the same value has a
+    ts at most ``within_seconds`` earlier.  Each micro-batch reads, from a log
+    of earlier messages partitioned by event hour, only the hours its own
+    messages reach back to, judges its messages with ``drop_resent``, and
+    writes the pane counts of the survivors as increments to its own batch
+    partition.  The result is the sum of increments; a replayed batch
+    overwrites its partitions and ignores its own earlier log entries.
+    """
+    from basketry.operators.lateness import drop_resent
+
+    spark = messages.sparkSession
+    seen_path = f"{work_path}/seen"
+    delta_path = f"{work_path}/pane-deltas"
+    hour = F.floor(F.unix_seconds("ts") / 3600).cast("long")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select("msg_offset", "value", "ts", "kafka_partition", "msg_key").persist(StorageLevel.MEMORY_AND_DISK)
+        span = batch.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+        if span["lo"] is None:
+            batch.unpersist()
+            return
+        lo_hour = (int(span["lo"].timestamp()) - within_seconds) // 3600
+        hi_hour = int(span["hi"].timestamp()) // 3600
+        earlier = (
+            sinks.read_changelog(spark, seen_path, "msg_offset long, value string, ts timestamp, hour long")
+            .where((F.col("hour") >= lo_hour) & (F.col("hour") <= hi_hour) & (F.col("batch_id") < batch_id))
+            .join(batch.select("value").distinct(), "value", "left_semi")
+            .select("msg_offset", "value", "ts", F.lit(False).alias("_own"))
+        )
+        candidates = batch.select("msg_offset", "value", "ts", F.lit(True).alias("_own")).unionByName(earlier)
+        kept = drop_resent(candidates, within_seconds).where("_own").select("msg_offset")
+        survivors = batch.join(kept, "msg_offset", "left_semi")
+        deltas = pane_item_counts(basket_rows(survivors), pane_seconds)
+        sinks.write_changelog(deltas, batch_id, delta_path)
+        sinks.write_changelog(batch.select("msg_offset", "value", "ts", hour.alias("hour")), batch_id, seen_path, ["hour"])
+        batch.unpersist()
+
+    return _start(messages, sink, checkpoint, trigger, mode="append")
+
+
+def read_dedup_sliding_counts(spark: SparkSession, work_path: str, length_seconds: int = 600, slide_seconds: int = 10) -> DataFrame:
+    deltas = sinks.read_changelog(spark, f"{work_path}/pane-deltas", DELTA_SCHEMA)
+    panes = deltas.groupBy("pane_start", "item").agg(F.sum("freq").cast("long").alias("freq"))
+    return sliding_from_panes(panes, length_seconds, slide_seconds)

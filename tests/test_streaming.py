@@ -110,3 +110,26 @@ def test_drop_resent_edges(spark):
     expected = {3: 91.5, 4: 101.5, 5: 121.5 - 59.9, 6: 121.5 - 60.1, 7: 116.5}
     assert late.keys() == expected.keys()
     assert all(abs(late[k] - expected[k]) < 1e-6 for k in expected)
+
+
+def test_stream_dedup_across_batches(spark):
+    from basketry.operators.lateness import drop_resent
+
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    a = '[{"TransactionID":1,"ProductCode":[1,2]}]'
+    b = '[{"TransactionID":2,"ProductCode":[2]}]'
+    first = [(0, 0, None, a, at(0)), (1, 0, None, b, at(5))]
+    # made-up resends: a copy of "a" 30 s later arrives in the second part, and "b" again after 90 s
+    second = [(2, 0, None, a, at(30)), (3, 0, None, b, at(95)), (4, 0, None, a, at(200))]
+    folder = tempfile.mkdtemp(prefix="dedup-")
+    spark.createDataFrame(first, schemas.MESSAGES).write.parquet(f"{folder}/topic")
+    run = lambda: J.start_dedup_pane_counts(read_message_stream(spark, f"{folder}/topic"), f"{folder}/work",
+                                            f"{folder}/ckpt", trigger=J.BOUNDED_TRIGGER).awaitTermination()
+    run()
+    spark.createDataFrame(second, schemas.MESSAGES).write.mode("append").parquet(f"{folder}/topic")
+    run()
+    got = {(secs(r.window_start), r.item, r.freq) for r in J.read_dedup_sliding_counts(spark, f"{folder}/work").collect()}
+    kept = drop_resent(spark.read.parquet(f"{folder}/topic"))
+    assert sorted(r.msg_offset for r in kept.collect()) == [0, 1, 3, 4]
+    want = {(secs(r.window_start), r.item, r.freq) for r in sliding_item_counts(basket_rows(kept)).collect()}
+    assert got == want
