@@ -236,6 +236,14 @@ def start_recommendations(
 # ---------------------------------------------------------------- late lines into the basket store
 
 
+TRANSACTION_BUCKETS = 64
+
+
+def transaction_bucket(col: str = "transaction_id"):
+    """Hash bucket of a transaction id, the partition column of the upsert's files."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(TRANSACTION_BUCKETS)).cast("int")
+
+
 def start_late_line_upsert(
     lines: DataFrame, base_path: str, work_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -243,32 +251,44 @@ def start_late_line_upsert(
 
     Every batch logs its lines, then rebuilds the baskets of the transactions
     it touched from the snapshot and all logged lines of those transactions.
-    The rebuilt rows go to a changelog, so the result does not depend on how
-    lines fall into batches or in which order they arrive, and a replayed
-    batch rewrites the same partitions.
+    Snapshot and log are partitioned by a hash bucket of the transaction id,
+    so a batch reads only the buckets it touches.  The rebuilt rows go to a
+    changelog, so the result does not depend on how lines fall into batches
+    or in which order they arrive, and a replayed batch rewrites the same
+    partitions.
     """
     spark = lines.sparkSession
     log_path = f"{work_path}/lines"
     changes_path = f"{work_path}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changelog(batch, batch_id, log_path)
+        batch = batch.withColumn("bucket", transaction_bucket()).repartition("bucket").persist(StorageLevel.MEMORY_AND_DISK)
+        sinks.write_changelog(batch, batch_id, log_path, ["bucket"])
+        buckets = [r.bucket for r in batch.select("bucket").distinct().collect()]
         touched = batch.select("transaction_id").distinct()
-        logged = spark.read.parquet(log_path).drop("batch_id").join(touched, "transaction_id", "left_semi")
-        stored = spark.read.parquet(base_path).join(touched, "transaction_id", "left_semi")
+        logged = (
+            spark.read.parquet(log_path).where(F.col("bucket").isin(buckets)).drop("batch_id", "bucket")
+            .join(touched, "transaction_id", "left_semi")
+        )
+        stored = (
+            spark.read.parquet(base_path).where(F.col("bucket").isin(buckets)).drop("bucket")
+            .join(touched, "transaction_id", "left_semi")
+        )
         merged = merge_codes(stored, new_codes_per_transaction(logged))
         sinks.write_changelog(merged, batch_id, changes_path)
+        batch.unpersist()
 
     return _start(lines, sink, checkpoint, trigger, mode="append")
 
 
 def snapshot_store(docs: DataFrame, base_path: str) -> None:
-    """Write the store as it is at the start: the first document of each transaction."""
-    first_document_per_transaction(docs).select("transaction_id", "product_codes").write.parquet(base_path)
+    """Write the store as it is at the start: the first document of each transaction, by bucket."""
+    first = first_document_per_transaction(docs).select("transaction_id", "product_codes")
+    first.withColumn("bucket", transaction_bucket()).repartition("bucket").write.partitionBy("bucket").parquet(base_path)
 
 
 def read_upserted_store(spark: SparkSession, base_path: str, work_path: str) -> DataFrame:
-    base = spark.read.parquet(base_path)
+    base = spark.read.parquet(base_path).drop("bucket")
     changed = sinks.read_latest(
         spark, f"{work_path}/changes", ["transaction_id"], "transaction_id bigint, product_codes array<bigint>"
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -133,3 +134,29 @@ def test_stream_dedup_across_batches(spark):
     assert sorted(r.msg_offset for r in kept.collect()) == [0, 1, 3, 4]
     want = {(secs(r.window_start), r.item, r.freq) for r in sliding_item_counts(basket_rows(kept)).collect()}
     assert got == want
+
+
+def test_stream_upsert_independent_of_batches(spark):
+    import os
+
+    from basketry.operators.baskets import upsert_lines
+    from basketry.sources.tables import basket_docs, late_lines
+    from basketry.streaming.source import read_table_stream
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs, lines = basket_docs(spark, data), late_lines(spark, data)
+    folder = tempfile.mkdtemp(prefix="upsert-")
+    # three files in reverse arrival order, one micro-batch each
+    ranked = lines.withColumn("_part", F.ntile(3).over(Window.orderBy(F.desc("arrived_at"))))
+    for part in (1, 2, 3):
+        ranked.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(f"{folder}/lines")
+    J.snapshot_store(docs, f"{folder}/base")
+    stream = read_table_stream(spark, f"{folder}/lines", schemas.LATE_LINES, options={"maxFilesPerTrigger": "1"})
+    q = J.start_late_line_upsert(stream, f"{folder}/base", f"{folder}/work", f"{folder}/ckpt", trigger=J.BOUNDED_TRIGGER)
+    q.awaitTermination()
+    assert q.lastProgress is not None
+    got = {r.transaction_id: r.product_codes for r in J.read_upserted_store(spark, f"{folder}/base", f"{folder}/work").collect()}
+    want = {r.transaction_id: r.product_codes for r in upsert_lines(docs, lines).collect()}
+    assert got == want
+    batches = spark.read.parquet(f"{folder}/work/changes").select("batch_id").distinct().count()
+    assert batches == 3
