@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +29,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``big`` to the lookup table ``small`` on ``on`` (inner, left, left_semi or left_anti).
 
-    The row count of ``small`` is checked with one action; the side is kept
-    persisted so the check costs no recomputation.
+    The row count of ``small`` is checked with one action, so ``small``
+    should be cheap to count: a stored table, or a frame over one.
     """
     on = list(on)
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     salt_cols = list(salt_by) if salt_by else [c for c in big.columns if c not in on]

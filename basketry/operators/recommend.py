@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.arrays import is_subset, item_set
 from basketry.operators.joins import lookup_join
+from basketry.session import scratch_path
 
 
 def antecedent_groups(rules: DataFrame, item_freq: DataFrame | None = None) -> DataFrame:
@@ -102,7 +103,10 @@ def recommend(
     Every basket row appears once (``key_cols`` must identify it); no match,
     an empty list or a null list gives an empty array.  ``keep_cols`` are
     carried through unchanged.  ``item_freq`` (item, freq) picks selective
-    keys; without it the two smallest antecedent items are used.
+    keys; without it the two smallest antecedent items are used.  The
+    prepared antecedent groups are written once to the checkpoint folder.
     """
-    groups = antecedent_groups(rules.select("antecedent", "consequent"), item_freq)
-    return recommend_with_groups(baskets, groups, key_cols, items, out, keep_cols)
+    spark = baskets.sparkSession
+    path = scratch_path(spark, "antecedent-groups")
+    antecedent_groups(rules.select("antecedent", "consequent"), item_freq).write.parquet(path)
+    return recommend_with_groups(baskets, spark.read.parquet(path), key_cols, items, out, keep_cols)
