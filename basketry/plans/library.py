@@ -129,20 +129,19 @@ def sampled_frequent_itemsets(
     bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000))
     sample = sets.where(bucket).select("items")
     n_all = sets.select(F.count(F.lit(1))).scalar()
-    n_sample = sample.select(F.count(F.lit(1))).scalar()
-    sample_support = max(min_support * slack, min_sample_count / max(n_sample_value(sample), 1))
+    n_sample = sample.count()
+    if n_sample == 0:
+        return sample.select("items", F.lit(0).cast("long").alias("sample_freq"),
+                             F.lit(0.0).alias("est_support"), F.lit(0).cast("long").alias("est_freq"))
+    sample_support = max(min_support * slack, min_sample_count / n_sample)
     found = fpgrowth_itemsets(sample, sample_support)
-    est = F.col("freq") / n_sample
+    est = F.col("freq") / F.lit(n_sample)
     return found.select(
         "items",
         F.col("freq").alias("sample_freq"),
         est.alias("est_support"),
         F.round(est * n_all).cast("long").alias("est_freq"),
-    ).where(F.col("est_support") >= F.lit(sample_support))
-
-
-def n_sample_value(sample: DataFrame) -> int:
-    return sample.count()
+    )
 
 
 def rule_holdout_hit_rate(
@@ -208,6 +207,32 @@ def rule_store_upsert(
     return spark.read.parquet(store)
 
 
+def rule_confidence_drift(spark: SparkSession, data_dir: str, min_support: float | None = None) -> DataFrame:
+    """How far each stored rule's confidence has moved against a fresh library run.
+
+    Stored rules are the rule store without rerun copies.  One row per rule
+    key in either: both confidences, ``delta`` = fresh - stored, and
+    ``status``: 'kept' (in both), 'dropped' (no longer mined) or 'new'.
+    """
+    stored = dedup_rules(tables.rule_docs(spark, data_dir)).select(
+        "antecedent", "consequent", F.col("confidence").alias("stored_confidence")
+    )
+    sets = _sets(spark, data_dir)
+    fresh = library_rules(sets, resolve_support(sets, min_support)).select(
+        "antecedent", "consequent", F.col("confidence").alias("fresh_confidence")
+    )
+    joined = stored.join(fresh, ["antecedent", "consequent"], "full_outer")
+    status = (
+        F.when(F.col("stored_confidence").isNull(), F.lit("new"))
+        .when(F.col("fresh_confidence").isNull(), F.lit("dropped"))
+        .otherwise(F.lit("kept"))
+    )
+    return joined.select(
+        "antecedent", "consequent", "stored_confidence", "fresh_confidence",
+        (F.col("fresh_confidence") - F.col("stored_confidence")).alias("delta"), status.alias("status"),
+    )
+
+
 # ---------------------------------------------------------------- brand baskets
 
 

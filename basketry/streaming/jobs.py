@@ -48,6 +48,29 @@ def _start(df: DataFrame, fn: Callable, checkpoint: str, trigger: dict | None, m
     )
 
 
+def write_stream_results(
+    results: DataFrame,
+    sink_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    mode: str = "update",
+    partition_cols: tuple[str, ...] = (),
+    console: bool = False,
+) -> StreamingQuery:
+    """Write a streaming result to an exactly-once changelog sink (and the console when asked).
+
+    Aggregates use ``mode="update"``; read the current result with
+    ``sinks.read_latest``.  Row streams use ``mode="append"``.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_changelog(batch, batch_id, sink_path, partition_cols)
+        if console:
+            batch.show(20, truncate=False)
+
+    return _start(results, sink, checkpoint, trigger, mode)
+
+
 def decoded_baskets(messages: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Messages that decode to baskets, with an event-time watermark on ``ts``."""
     return basket_rows(messages).withWatermark("ts", lateness)
@@ -67,13 +90,7 @@ def start_interval_counts(
 ) -> StreamingQuery:
     """Baskets per tumbling interval, written to a changelog (and printed when ``console``)."""
     counts = interval_counts(decoded_baskets(messages, lateness), seconds)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_changelog(batch, batch_id, sink_path)
-        if console:
-            batch.orderBy("window_start").show(20, truncate=False)
-
-    return _start(counts, sink, checkpoint, trigger)
+    return write_stream_results(counts, sink_path, checkpoint, trigger, console=console)
 
 
 def read_interval_counts(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -165,7 +182,7 @@ def start_hourly_distinct_items(
         F.count(F.when(F.col("_pos").isNull() | (F.col("_pos") == 0), F.lit(1))).alias("n_baskets"),
         F.count("item").alias("n_items"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "approx_items", "n_baskets", "n_items")
-    return _start(agg, lambda b, i: sinks.write_changelog(b, i, sink_path), checkpoint, trigger)
+    return write_stream_results(agg, sink_path, checkpoint, trigger)
 
 
 def read_hourly_distinct_items(spark: SparkSession, sink_path: str) -> DataFrame:
@@ -184,7 +201,7 @@ def start_hourly_pair_counts(
     agg = pairs.groupBy(hour_window().alias("w"), "item_a", "item_b").agg(F.count(F.lit(1)).alias("freq")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "item_a", "item_b", "freq"
     )
-    return _start(agg, lambda b, i: sinks.write_changelog(b, i, sink_path), checkpoint, trigger)
+    return write_stream_results(agg, sink_path, checkpoint, trigger)
 
 
 def read_hourly_pair_counts(spark: SparkSession, sink_path: str, min_freq: int = 3) -> DataFrame:

@@ -258,3 +258,15 @@ def test_distinct_items_per_window_bounds(spark, folder):
     assert within5 >= 0.95 * len(exact)
     assert all(abs(got[w][0] - exact[w]) <= 0.15 * exact[w] for w in exact)
     assert all(got[w][1] == baskets[w] for w in exact)
+
+
+def test_rule_confidence_drift(spark, folder):
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.stored_confidence, r.fresh_confidence, r.status)
+           for r in library.rule_confidence_drift(spark, folder).collect()}
+    stored = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence for r in library.rule_store_dedup(spark, folder).collect()}
+    fresh = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence
+             for r in library.library_association_rules(spark, folder).collect()}
+    assert got.keys() == stored.keys() | fresh.keys()
+    for k, (s, f, status) in got.items():
+        assert s == stored.get(k) and (f is None) == (k not in fresh)
+        assert status == ("kept" if k in stored and k in fresh else "new" if k in fresh else "dropped")
