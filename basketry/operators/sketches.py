@@ -23,6 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import item_set
+from basketry.session import scratch_path
 
 
 def _misra_gries(value_col: str, counters: int):
@@ -60,7 +61,9 @@ def heavy_hitters(df: DataFrame, col: str, phi: float = 0.005, eps: float = 0.00
     """Codes whose count may exceed phi * M, with estimates within eps * M (M = non-null rows).
 
     Every value with a true count above phi * M is returned; none below
-    (phi - eps) * M is.  Null values are never returned.
+    (phi - eps) * M is.  Null values are never returned.  The data is read
+    once; the merged summaries (at most ceil(1/eps) rows per task) are stored
+    in the checkpoint folder before M and the estimates are read from them.
     """
     if not 0 < eps < phi:
         raise ValueError("need 0 < eps < phi")
@@ -68,7 +71,10 @@ def heavy_hitters(df: DataFrame, col: str, phi: float = 0.005, eps: float = 0.00
     summaries = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
         _misra_gries(col, counters), "value long, count long"
     )
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("est"))
+    spark = df.sparkSession
+    path = scratch_path(spark, "heavy-hitter-summaries")
+    summaries.groupBy("value").agg(F.sum("count").alias("est")).write.parquet(path)
+    merged = spark.read.parquet(path)
     m = merged.where(F.col("value").isNull()).select(F.sum("est")).scalar()
     return merged.where(F.col("value").isNotNull() & (F.col("est") > (F.lit(phi - eps) * m))).select(
         F.col("value").alias(col), F.col("est").cast("long").alias("est_count")
