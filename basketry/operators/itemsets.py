@@ -46,9 +46,12 @@ def fpgrowth_itemsets(sets: DataFrame, min_support: float, num_partitions: int |
     """
     spark = sets.sparkSession
     parts = num_partitions or default_parallelism(spark)
-    model = FPGrowth(itemsCol="items", minSupport=float(min_support), numPartitions=parts).fit(
-        sets.select("items")
-    )
+    items = sets.select("items")
+    if items.rdd.getNumPartitions() < parts:
+        # A small input read as one split would count items and build the
+        # conditional transactions in a single task.
+        items = items.repartition(parts)
+    model = FPGrowth(itemsCol="items", minSupport=float(min_support), numPartitions=parts).fit(items)
     path = scratch_path(spark, "fpgrowth-itemsets")
     model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq")).write.parquet(path)
     return spark.read.parquet(path)
