@@ -53,7 +53,7 @@ def pair_rules(
 
     Confidence divides the pair count by the count of the antecedent (the
     standard definition) or, with ``denominator="consequent"``, by the count of
-    the suggested item as the original pair miner does.  ``counts`` is the
+    the suggested item, the pair job's own scoring.  ``counts`` is the
     frequent-item table (item, freq); it is small by construction and broadcast.
     """
     if denominator not in ("antecedent", "consequent"):

@@ -64,7 +64,7 @@ def test_library_itemsets_equal_levelwise_miner(spark, folder):
     lib = itemset_dict(library.library_frequent_itemsets(spark, folder))
     sets = mining_baskets(tables.basket_docs(spark, folder), keep=("doc_id",)).withColumnRenamed("doc_id", "basket_id")
     n = sets.count()
-    min_count = math.ceil(0.005 * n)  # the reference support resolves to a count of 1 here
+    min_count = math.ceil(0.005 * n)  # support 0.0001 resolves to a count of 1 here
     assert lib == itemset_dict(levelwise_itemsets(sets, min_count))
     assert all(v >= min_count for v in lib.values())
     for x in lib:

@@ -3,9 +3,9 @@
 import pytest
 
 from tests.helpers import compare, data_dir, rows_of_spark, run_sql
-from tests.oracle_cases import CASES
+from tests.sql_cases import CASES
 
-# Jobs whose result order is part of the contract.
+# Jobs whose row order is part of the result.
 ORDERED = {"transaction_ids"}
 
 
