@@ -161,19 +161,18 @@ def stream_dedup_item_counts(spark: SparkSession, data_dir: str, within_seconds:
     return J.read_dedup_sliding_counts(spark, work)
 
 
-def stream_window_rules(
-    spark: SparkSession,
-    data_dir: str,
+def window_rules(
+    baskets: DataFrame,
     min_support: float = 0.01,
     floor_count: int = 5,
     min_confidence: float = 0.5,
 ) -> DataFrame:
-    """Many-to-one rules mined separately for every hour of the topic.
+    """Many-to-one rules mined separately for every hour of decoded baskets (msg_offset, ts, product_codes).
 
     Each window has its own N and cutoff max(floor_count, ceil(min_support *
     N)); the level-wise miner runs all windows at once, grouped by window.
     """
-    baskets = basket_rows(tables.messages(spark, data_dir), keep=("msg_offset", "ts"))
+    spark = baskets.sparkSession
     sets = mining_baskets(baskets, keep=("msg_offset", "ts")).select(
         F.col("msg_offset").alias("basket_id"),
         F.window("ts", "1 hour").getField("start").alias("window_start"),
@@ -196,6 +195,26 @@ def stream_window_rules(
     )
 
 
+def stream_window_rules(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = 0.01,
+    floor_count: int = 5,
+    min_confidence: float = 0.5,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Many-to-one rules for every hour of the stream.
+
+    The stream lands decoded baskets by event hour; once the topic is read,
+    every hour is closed and all hours are mined together.
+    """
+    work = scratch_path(spark, "hourly-rules")
+    _run(J.start_basket_landing(_messages(spark, data_dir), f"{work}/baskets", f"{work}/checkpoint",
+                                trigger=trigger or BOUNDED))
+    baskets = J.read_landed_baskets(spark, f"{work}/baskets")
+    return window_rules(baskets, min_support, floor_count, min_confidence)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _BASKETS_CTE = f"""{DECODED_MESSAGES_CTE},

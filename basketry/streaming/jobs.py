@@ -372,3 +372,34 @@ def read_dedup_sliding_counts(spark: SparkSession, work_path: str, length_second
     deltas = sinks.read_changelog(spark, f"{work_path}/pane-deltas", DELTA_SCHEMA)
     panes = deltas.groupBy("pane_start", "item").agg(F.sum("freq").cast("long").alias("freq"))
     return sliding_from_panes(panes, length_seconds, slide_seconds)
+
+
+# ---------------------------------------------------------------- decoded baskets landed by hour
+
+
+def start_basket_landing(
+    messages: DataFrame, landing_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Decoded baskets appended to a table partitioned by event hour, once per batch.
+
+    Per-window analyses that need all baskets of a window at once (such as
+    mining rules per hour) read closed hours from this table instead of
+    holding whole windows in streaming state.
+    """
+    hour = F.floor(F.unix_seconds("ts") / 3600).cast("long")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = basket_rows(batch).withColumn("hour", hour)
+        sinks.write_changelog(rows, batch_id, landing_path, ["hour"])
+
+    return _start(messages, sink, checkpoint, trigger, mode="append")
+
+
+def read_landed_baskets(spark: SparkSession, landing_path: str, before_hour: int | None = None) -> DataFrame:
+    """Landed baskets, optionally only of hours before ``before_hour`` (closed hours)."""
+    landed = sinks.read_changelog(
+        spark, landing_path, "msg_offset long, ts timestamp, transaction_id long, product_codes array<bigint>, hour long"
+    )
+    if before_hour is not None:
+        landed = landed.where(F.col("hour") < before_hour)
+    return landed.drop("batch_id")
