@@ -1,4 +1,5 @@
-"""Every job with a DuckDB statement of its result agrees with it on the sf0.01 tables."""
+"""Every job with a DuckDB statement of its result agrees with it, on the sf0.01 tables and on the
+small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -7,12 +8,16 @@ from tests.sql_cases import CASES
 
 # Jobs whose row order is part of the result.
 ORDERED = {"transaction_ids"}
+# Large window expansions, compared on sf0.01 only.
+HEAVY = {"expand_patterns", "stream_item_window_counts", "stream_dedup_item_counts", "stream_top_five"}
 
+PARAMS = [("sf0.01", name) for name in sorted(CASES)] + [("odd", name) for name in sorted(CASES) if name not in HEAVY]
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, name):
+
+@pytest.mark.parametrize("scale,name", PARAMS)
+def test_job_matches_sql(spark, scale, name):
     job, sql = CASES[name]
-    folder = data_dir("sf0.01")
+    folder = data_dir(scale)
     cols, expected = run_sql(folder, sql)
     df = job(spark, folder)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
