@@ -314,7 +314,6 @@ def read_upserted_store(spark: SparkSession, base_path: str, work_path: str) ->
 
 # ---------------------------------------------------------------- resent copies removed in the stream
 
-SEEN_SCHEMA = "msg_offset long, value string, ts timestamp, hour long, batch_id long"
 DELTA_SCHEMA = "pane_start timestamp, item bigint, freq long"
 
 
@@ -330,7 +329,7 @@ def start_dedup_pane_counts(
 
     A message is a copy when a lower-offset message with the same value has a
     ts at most ``within_seconds`` earlier.  Each micro-batch reads, from a log
-    of earlier messages partitioned by event hour, only the hours its own
+    of earlier messages partitioned by event day, only the hours its own
     messages reach back to, judges its messages with ``drop_resent``, and
     writes the pane counts of the survivors as increments to its own batch
     partition.  The result is the sum of increments; a replayed batch
@@ -352,7 +351,8 @@ def start_dedup_pane_counts(
         lo_hour = (int(span["lo"].timestamp()) - within_seconds) // 3600
         hi_hour = int(span["hi"].timestamp()) // 3600
         earlier = (
-            sinks.read_changelog(spark, seen_path, "msg_offset long, value string, ts timestamp, hour long")
+            sinks.read_changelog(spark, seen_path, "msg_offset long, value string, ts timestamp, hour long, day long")
+            .where((F.col("day") >= lo_hour // 24) & (F.col("day") <= hi_hour // 24))
             .where((F.col("hour") >= lo_hour) & (F.col("hour") <= hi_hour) & (F.col("batch_id") < batch_id))
             .join(batch.select("value").distinct(), "value", "left_semi")
             .select("msg_offset", "value", "ts", F.lit(False).alias("_own"))
@@ -362,7 +362,8 @@ def start_dedup_pane_counts(
         survivors = batch.join(kept, "msg_offset", "left_semi")
         deltas = pane_item_counts(basket_rows(survivors), pane_seconds)
         sinks.write_changelog(deltas, batch_id, delta_path)
-        sinks.write_changelog(batch.select("msg_offset", "value", "ts", hour.alias("hour")), batch_id, seen_path, ["hour"])
+        seen = batch.select("msg_offset", "value", "ts", hour.alias("hour"))
+        sinks.write_changelog(seen.withColumn("day", F.floor(F.col("hour") / 24).cast("long")), batch_id, seen_path, ["day"])
         batch.unpersist()
 
     return _start(messages, sink, checkpoint, trigger, mode="append")
@@ -380,7 +381,7 @@ def read_dedup_sliding_counts(spark: SparkSession, work_path: str, length_second
 def start_basket_landing(
     messages: DataFrame, landing_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Decoded baskets appended to a table partitioned by event hour, once per batch.
+    """Decoded baskets appended to a table partitioned by event day (with the hour as a column), once per batch.
 
     Per-window analyses that need all baskets of a window at once (such as
     mining rules per hour) read closed hours from this table instead of
@@ -389,8 +390,8 @@ def start_basket_landing(
     hour = F.floor(F.unix_seconds("ts") / 3600).cast("long")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = basket_rows(batch).withColumn("hour", hour)
-        sinks.write_changelog(rows, batch_id, landing_path, ["hour"])
+        rows = basket_rows(batch).withColumn("hour", hour).withColumn("day", F.floor(F.col("hour") / 24).cast("long"))
+        sinks.write_changelog(rows, batch_id, landing_path, ["day"])
 
     return _start(messages, sink, checkpoint, trigger, mode="append")
 
@@ -398,8 +399,9 @@ def start_basket_landing(
 def read_landed_baskets(spark: SparkSession, landing_path: str, before_hour: int | None = None) -> DataFrame:
     """Landed baskets, optionally only of hours before ``before_hour`` (closed hours)."""
     landed = sinks.read_changelog(
-        spark, landing_path, "msg_offset long, ts timestamp, transaction_id long, product_codes array<bigint>, hour long"
+        spark, landing_path,
+        "msg_offset long, ts timestamp, transaction_id long, product_codes array<bigint>, hour long, day long",
     )
     if before_hour is not None:
-        landed = landed.where(F.col("hour") < before_hour)
-    return landed.drop("batch_id")
+        landed = landed.where((F.col("day") <= before_hour // 24) & (F.col("hour") < before_hour))
+    return landed.drop("batch_id", "day")
