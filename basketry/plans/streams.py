@@ -17,7 +17,6 @@ from basketry.operators.items import item_occurrences
 from basketry.operators.itemsets import levelwise_itemsets
 from basketry.operators.recommend import antecedent_groups
 from basketry.operators.lateness import late_messages
-from basketry.operators.messages import basket_rows
 from basketry.operators.rules import single_consequent_rules
 from basketry.plans.common import LIBRARY_CONFIDENCE, resolve_support
 from basketry.plans.library import library_rules

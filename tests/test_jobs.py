@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from itertools import combinations
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
