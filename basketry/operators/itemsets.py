@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,22 +95,31 @@ def levelwise_itemsets(
         threshold(elements.groupBy(*group, "item").agg(F.count(F.lit(1)).alias("freq"))), "level-1"
     )
     found = [singles.select(*group, F.array("item").alias("items"), "freq")]
-    frequent_elements = save(elements.join(singles.select(*group, "item"), group + ["item"], "left_semi"), "elements")
+    # Frequent elements are joined once per level; keep them partitioned by basket for the run.
+    frequent_elements = (
+        save(elements.join(singles.select(*group, "item"), group + ["item"], "left_semi"), "elements")
+        .repartition(*group, basket_id)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     current = frequent_elements.select(*group, basket_id, F.array("item").alias("items"), F.col("item").alias("last"))
     k = 1
     while max_len is None or k < max_len:
         k += 1
         right = frequent_elements.select(*group, basket_id, F.col("item").alias("_next"))
         candidates = current.join(right, group + [basket_id]).where(F.col("_next") > F.col("last"))
+        # Counted and then filtered by the counts: cached for the level so the join runs once.
         candidates = candidates.select(
             *group, basket_id, F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("last")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         counts = candidates.groupBy(*group, "items").agg(F.count(F.lit(1)).alias("freq"))
         level = save(threshold(counts), f"level-{k}")
         if level.isEmpty():
+            candidates.unpersist()
             break
         found.append(level.select(*group, "items", "freq"))
         current = save(candidates.join(level.select(*group, "items"), group + ["items"], "left_semi"), f"baskets-{k}")
+        candidates.unpersist()
+    frequent_elements.unpersist()
     out = found[0]
     for df in found[1:]:
         out = out.unionByName(df)
