@@ -1,6 +1,4 @@
 import os
-import tempfile
-
 import pytest
 
 from basketry.session import local_session
@@ -9,7 +7,8 @@ from basketry.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     os.environ.setdefault("TZ", "UTC")
-    checkpoint = tempfile.mkdtemp(prefix="basketry-test-")
-    session = local_session(cores=8, shuffle_partitions=8, checkpoint_dir=checkpoint)
+    # The checkpoint folder comes from the session's configuration; when none
+    # is configured, local_session creates a fresh one.
+    session = local_session(cores=8, shuffle_partitions=8)
     yield session
     session.stop()
