@@ -269,3 +269,24 @@ def test_rule_confidence_drift(spark, folder):
     for k, (s, f, status) in got.items():
         assert s == stored.get(k) and (f is None) == (k not in fresh)
         assert status == ("kept" if k in stored and k in fresh else "new" if k in fresh else "dropped")
+
+
+def test_quarantine_outputs_complete_the_input(spark, folder):
+    import tempfile as tf
+
+    from basketry.plans import store
+
+    q = tf.mkdtemp(prefix="quarantine-") + "/lines"
+    valid = store.read_sales_lines(spark, folder, quarantine_path=q)
+    lines = tables.store_lines(spark, folder)
+    assert valid.count() + spark.read.parquet(q).count() == lines.count()
+    assert spark.read.parquet(q).where("product_code is not null").count() == 0
+
+    q = tf.mkdtemp(prefix="quarantine-") + "/docs"
+    good = store.read_basket_store(spark, folder, quarantine_path=q)
+    assert good.count() + spark.read.parquet(q).count() == tables.basket_docs(spark, folder).count()
+
+    q = tf.mkdtemp(prefix="quarantine-") + "/unknown"
+    unknown = catalog.unknown_product_lines(spark, folder, quarantine_path=q)
+    known = {r.product_code for r in tables.products(spark, folder).select("product_code").distinct().collect()}
+    assert unknown.count() > 0 and all(r.product_code not in known for r in unknown.collect())
