@@ -2,7 +2,8 @@
 
 Baskets are rows of (id columns, array of item codes).  Building them from
 sales lines is one aggregation keyed by transaction; ordering them by the
-header table is a per-row array expression with no shuffle at all.
+header table is a broadcast join of the (bounded) header followed by one
+aggregation keyed by basket.
 """
 
 from __future__ import annotations
