@@ -290,3 +290,10 @@ def test_quarantine_outputs_complete_the_input(spark, folder):
     unknown = catalog.unknown_product_lines(spark, folder, quarantine_path=q)
     known = {r.product_code for r in tables.products(spark, folder).select("product_code").distinct().collect()}
     assert unknown.count() > 0 and all(r.product_code not in known for r in unknown.collect())
+
+
+def test_tree_expansion_equals_tree_itemsets(spark):
+    small = data_dir("sf0.001")
+    mined = itemset_dict(tree_job.mine_itemsets_from_tree(spark, small, max_len=4))
+    whole = itemset_dict(tree_job.tree_itemsets_job(spark, small))
+    assert mined == {k: v for k, v in whole.items() if 2 <= len(k) <= 4}
