@@ -23,7 +23,7 @@ from basketry.llm.arrays import Hasher, ranges, slices, text_bytes
 #: One join in so many is encoded again across the cut.
 JOINS_PER_CHECK = 256
 #: Chunks that a worker keeps before it starts anew; this bounds memory, not what is encoded.
-MAX_CHUNKS = 2_000_000
+MAX_CHUNKS = 1_000_000
 WINDOW = 16
 _ROLLING, _CHUNKS = Hasher(17), Hasher(18)
 _WHITE = b" \t\n\v\f\r"
@@ -60,11 +60,11 @@ class ChunkEncoder:
         return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.pool, self.ends = np.zeros(1 << 20, np.int32), np.zeros(1 << 18, np.int64)
 
-    def _learn(self, keys: list[int], chunks: list[bytes]) -> None:
-        """Encode new chunks; those that start with white space and end safely go many to a call."""
+    def _learn(self, chunks: list[bytes]) -> np.ndarray:
+        """Encode new chunks and return their slots; those that start with white space and end safely go many to a call."""
         alike = [k for k, c in enumerate(chunks) if c[0] in _WHITE and 32 < c[-1] < 127]
         rest = sorted(set(range(len(chunks))) - set(alike))
         groups = [[chunks[k] for k in alike[i : i + 1000]] for i in range(0, len(alike), 1000)]
@@ -83,7 +83,9 @@ class ChunkEncoder:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
         self.pool[begin:end] = ids
         self.ends[n + 1 : n + 1 + len(chunks)] = begin + np.cumsum(sizes)
-        self.slots.update((keys[k], n + i) for i, k in enumerate([*alike, *rest]))
+        slots = np.empty(len(chunks), np.int64)
+        slots[[*alike, *rest]] = np.arange(n, n + len(chunks))
+        return slots
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the offset of each text's first id."""
@@ -96,10 +98,12 @@ class ChunkEncoder:
         if len(cuts) < 2:
             return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
         hashes, index, inverse = np.unique(_CHUNKS.spans(_CHUNKS.values[data], cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.slots]
-        self._learn([keys[k] for k in new], [raw[cuts[i] : cuts[i + 1]] for i in index[new].tolist()])
-        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[inverse]
+        at_key = np.searchsorted(self.keys, hashes)
+        new = np.append(self.keys, np.uint64(0))[at_key] != hashes
+        new |= at_key == len(self.keys)
+        learned = self._learn([raw[cuts[i] : cuts[i + 1]] for i in index[new].tolist()])
+        self.keys, self.slots = np.insert(self.keys, at_key[new], hashes[new]), np.insert(self.slots, at_key[new], learned)
+        slot = self.slots[np.searchsorted(self.keys, hashes)][inverse]
         begins, sizes = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         ids = self.pool[ranges(begins, sizes)]
         starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -150,7 +154,7 @@ def bpe_encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         own = encoder(path)
-        parts = [own.encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column)]
+        parts = [own.encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column, 2 << 20)]
         sizes = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts]), pa.int32()))
 
