@@ -45,6 +45,13 @@ class Hasher:
         np.cumsum(values * self.powers[: len(values)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
+    def rolling(self, values: np.ndarray, length: int) -> np.ndarray:
+        """The hash of each run of ``length`` values, as ``spans`` gives it."""
+        self._grow(len(values) + 1)
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * self.powers[: len(values)], out=sums[1:])
+        return mix((sums[length:] - sums[:-length]) * self.inverse[: max(len(values) - length + 1, 0)] + np.uint64(length))
+
 
 def mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

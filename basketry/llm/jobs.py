@@ -14,6 +14,7 @@ from basketry.llm.minhash import near_duplicates
 from basketry.llm.mixing import mix_sources
 from basketry.llm.personal import personal_report
 from basketry.llm.repeats import repeat_digests
+from basketry.llm.suffixes import copied_byte_digests
 from basketry.llm.topk import nearest
 from basketry.sources.tables import read_table
 
@@ -55,6 +56,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_languages(read_table(spark, data_dir, "documents"))
 
 
+def copied_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that stay when 50-byte strings of earlier documents are removed."""
+    return copied_byte_digests(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their word shingles with another one."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

@@ -55,12 +55,18 @@ def _candidates(words: Words, known: np.ndarray, known_first: np.ndarray, window
     return np.flatnonzero(possible & (room >= window))
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Values and offsets of a list column; null counts as empty."""
     sizes = np.array([0 if x is None else x for x in column.value_lengths().to_pylist()], np.int64)
     return column.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(sizes)])
 
 
+def shared_anchors(found: DataFrame) -> DataFrame:
+    """For each document of ``found`` (anchor, doc_id) its anchors that have another row: ``of_doc``, ``anchors``."""
+    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    return found.join(twice, "anchor", "left_semi").groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("anchor").alias("anchors"))
+
+
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """Remove each word of a ``window``-word sequence that also starts earlier.
 
@@ -86,7 +92,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             for i, j in slices(batch.column(1)):
                 part = batch.slice(i, j - i)
                 words = split_words(*text_bytes(part.column(1)), _WORDS)
-                known, first = _lists(part.column(2))
+                known, first = list_values(part.column(2))
                 starts = _candidates(words, known.view(np.uint64), first, window)
                 owner = owners(words.first, starts)
                 digests = [pa.array(h.spans(words.hashes, starts, starts + window).view(np.int64)) for h in (_FIRST, _SECOND)]
@@ -99,9 +105,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 part = batch.slice(i, j - i)
                 data, offsets = text_bytes(part.column(1))
                 words = split_words(data, offsets, _WORDS)
-                known, first = _lists(part.column(2))
+                known, first = list_values(part.column(2))
                 starts = _candidates(words, known.view(np.uint64), first, window)
-                keep, keep_first = _lists(part.column(3))
+                keep, keep_first = list_values(part.column(3))
                 repeated = np.setdiff1d(starts, keep + words.first[owners(keep_first, np.arange(len(keep)))])
                 marks = np.bincount(repeated, minlength=len(words.hashes) + 1) - np.bincount(repeated + window, minlength=len(words.hashes) + 1)
                 removed = np.cumsum(marks)[:-1] > 0
@@ -121,9 +127,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 )
 
     found = texts.mapInArrow(anchors, f"anchor bigint, doc_id {key}")
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = found.join(twice, "anchor", "left_semi").groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set("anchor").alias("anchors"))
-    shared = shared.checkpoint()
+    shared = shared_anchors(found).checkpoint()
     marked = texts.join(shared.hint("shuffle_hash"), F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "anchors")
     first = (
         marked.where("anchors is not null")
