@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_root
+from basketry.llm.steps import cut
+
 
 
 def _star(edges: DataFrame, keep: str) -> DataFrame:
@@ -25,16 +26,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may be repeated, in either direction or from a node to itself; a node without any
     other link is its own component.  Every step is written to the checkpoint folder.
     """
-    checkpoint_root(links.sparkSession)
     links = links.where("a is not null and b is not null")
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = cut(lambda: links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     mark = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _star(both, "b > a").distinct()
         least = large.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("least"))
         small = large.join(least, F.col("a") == F.col("hub")).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-        edges = small.where("a != b").distinct().checkpoint()
+        edges = cut(lambda: small.where("a != b").distinct())
         last, mark = mark, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == last:
             break

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from basketry.llm.arrays import mix
 from basketry.llm.components import connected_components
 from basketry.llm.topk import usable
+from basketry.llm.steps import cut
 
 #: At cosine 0.93 two vectors share a cell of this width with probability 0.8, so all of a table's with 0.17; 32 tables miss 0.3% of such pairs and far fewer of nearer ones.
 TABLES, PROJECTIONS, WIDTH = 32, 8, 1.5
@@ -77,9 +78,8 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     other = buckets.select(F.col("id").alias("b"), "label", "bucket")
     pairs = buckets.withColumnRenamed("id", "a").join(other, ["label", "bucket"]).where("a < b").select("a", "b").distinct()
     side = lambda name: classes.select(F.col("id").alias(name), F.col("embedding").alias(f"vector_{name}"), F.col("n").alias(f"n_{name}"))
-    links = (
-        pairs.join(side("a"), "a").join(side("b"), "b").where(_cosine("vector_a", "vector_b") >= cosine).select("a", "b", "n_a", "n_b").checkpoint()
-    )
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(_cosine("vector_a", "vector_b") >= cosine)
+    links = cut(lambda: near.select("a", "b", "n_a", "n_b"))
     ends = links.select(F.col("a").alias("node"), F.col("n_b").alias("n")).union(links.select("b", "n_a"))
     degree = ends.groupBy("node").agg(F.sum("n").alias("linked"))
     found = connected_components(links.select("a", "b")).join(degree, "node")

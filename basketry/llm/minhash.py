@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from basketry.llm.arrays import Hasher, mix, owners, slices, split_words, text_bytes
 from basketry.llm.components import connected_components
-from basketry.session import checkpoint_root
+from basketry.llm.steps import cut
 
 SHINGLE = 5
 #: Two sets of similarity 0.85 share one of 24 bands of 5 minima but for a probability of 1e-6.
@@ -121,24 +121,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     one).  Null texts and texts without words have no shingles and stand alone.  Rows with the same
     id and text give equal rows; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     key = docs.schema["doc_id"].dataType.simpleString()
-    signed = docs.select("doc_id", "text").mapInArrow(
-        _signatures, f"doc_id {key}, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
-    ).checkpoint()
+    kinds = f"doc_id {key}, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
+    signed = cut(lambda: docs.select("doc_id", "text").mapInArrow(_signatures, kinds))
     same = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"))
     banded = classes.select("id", F.explode(_bands("signature")).alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select(F.col("band").alias("of_band"))
-    buckets = banded.join(shared, F.col("band") == F.col("of_band"), "left_semi").checkpoint()
+    buckets = cut(lambda: banded.join(shared, F.col("band") == F.col("of_band"), "left_semi"))
 
     # Only documents that share a band take part from here on.
     involved = buckets.select("id").distinct()
-    sides = (
-        involved.join(classes.select("id", "signature"), "id")
+    sides = cut(
+        lambda: involved.join(classes.select("id", "signature"), "id")
         .join(docs.select(F.col("doc_id").alias("id"), "text").where("text is not null"), "id")
         .dropDuplicates(["id"])
-        .checkpoint()
     )
     side = lambda x: sides.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"), F.col("text").alias(f"text_{x}"))
 
@@ -146,7 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         like = pairs.join(side("a").drop("text_a"), "a").join(side("b").drop("text_b"), "b")
         like = like.where(_agreement("signature_a", "signature_b") >= percent / 100 - MARGIN).select("a", "b")
         texts = like.join(side("a").drop("signature_a"), "a").join(side("b").drop("signature_b"), "b")
-        return texts.where(_similar(percent)("text_a", "text_b")).select("a", "b").checkpoint()
+        return cut(lambda: texts.where(_similar(percent)("text_a", "text_b")).select("a", "b"))
 
     grouped = buckets.withColumn("component", F.col("id"))
     links = None

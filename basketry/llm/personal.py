@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.llm.arrays import Hasher, mix, owners, slices, split_words, text_bytes
-from basketry.session import checkpoint_root
+from basketry.llm.steps import cut
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
@@ -126,9 +126,8 @@ def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, evidence: in
     evidence.  The terms are judged on all rows, so they depend on the corpus.
     """
     spark = docs.sparkSession
-    checkpoint_root(spark)
     text_id = F.xxhash64("text")
-    found = docs.select("doc_id", text_id.alias("text_id"), _scan("text").alias("found")).select("doc_id", "text_id", "found.*").checkpoint()
+    found = cut(lambda: docs.select("doc_id", text_id.alias("text_id"), _scan("text").alias("found")).select("doc_id", "text_id", "found.*"))
     near = found.select("doc_id", "text_id", F.explode("near").alias("near")).select("doc_id", "text_id", "near.*")
     pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_id").alias("n_both")).where(F.col("n_both") >= evidence)
     entities = near.groupBy("entity").agg(F.count_distinct("text_id").alias("n_entity"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.arrays import Hasher, Words, owners, ranges, slices, split_words, text_array, text_bytes, windows
-from basketry.session import checkpoint_root
+from basketry.llm.steps import cut
 
 #: Difference covers by period: every difference modulo the period is that of two members.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 31: (1, 5, 11, 24, 25, 27)}
@@ -77,7 +77,6 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
-    checkpoint_root(docs.sparkSession)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,11 +126,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 )
 
     found = texts.mapInArrow(anchors, f"anchor bigint, doc_id {key}")
-    shared = shared_anchors(found).checkpoint()
+    shared = cut(lambda: shared_anchors(found))
     marked = texts.join(shared.hint("shuffle_hash"), F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "anchors")
+    # No filter here: both uses of the marked texts then share one shuffle.
     first = (
-        marked.where("anchors is not null")
-        .mapInArrow(extend, f"a bigint, b bigint, doc_id {key}, start int")
+        marked.mapInArrow(extend, f"a bigint, b bigint, doc_id {key}, start int")
         .groupBy("a", "b")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"))
         .groupBy(F.col("first.doc_id").alias("of_doc"))

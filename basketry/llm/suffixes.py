@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from basketry.llm.arrays import Hasher, mix, owners, ranges, slices, text_bytes
 from basketry.llm.repeats import list_values, shared_anchors
-from basketry.session import checkpoint_root, default_parallelism
+from basketry.llm.steps import cut
+from basketry.session import default_parallelism
 
 LENGTH, GRAM = 50, 16
 #: Strings of one suffix; the kept ones are bits of a long.
@@ -176,7 +177,6 @@ def remove_copied_bytes(docs: DataFrame) -> DataFrame:
     one document; other columns are ignored.
     """
     spark, key = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    checkpoint_root(spark)
     texts, n_ranges = docs.select("doc_id", "text"), RANGES * default_parallelism(spark)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,11 +242,11 @@ def remove_copied_bytes(docs: DataFrame) -> DataFrame:
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    shared = shared_anchors(texts.mapInArrow(anchors, f"anchor bigint, doc_id {key}")).checkpoint()
+    shared = cut(lambda: shared_anchors(texts.mapInArrow(anchors, f"anchor bigint, doc_id {key}")))
     marked = texts.join(shared.hint("shuffle_hash"), F.col("doc_id") == F.col("of_doc"), "left").select("doc_id", "text", "anchors")
+    # No filter here: both uses of the marked texts then share one shuffle.
     first = (
-        marked.where("anchors is not null")
-        .mapInArrow(sort, f"part int, shared binary, sizes binary, rests binary, docs array<{key}>")
+        marked.mapInArrow(sort, f"part int, shared binary, sizes binary, rests binary, docs array<{key}>")
         .groupBy("part")
         .applyInArrow(merge, f"doc_id {key}, suffix bigint, kept bigint")
         .groupBy(F.col("doc_id").alias("of_doc"))
