@@ -1,8 +1,9 @@
 """Command-line entry for submitted applications.
 
-    spark-submit basketry/cli.py library-job --baskets PATH --rule-store PATH [--min-support S]
+    spark-submit basketry/cli.py library-job --baskets PATH --rule-store PATH --predictions PATH
+                                             [--itemsets PATH --min-support S]
     spark-submit basketry/cli.py pair-job    --baskets PATH --rule-store PATH
-    spark-submit basketry/cli.py tree-job    --baskets PATH
+    spark-submit basketry/cli.py tree-job    --baskets PATH --rules PATH
     spark-submit basketry/cli.py load-sales  --csv PATH --store PATH
     spark-submit basketry/cli.py publish     --baskets PATH --topic PATH [--n 1000 --seed 42]
     spark-submit basketry/cli.py top-five    --topic PATH|--kafka-servers HOSTS --kafka-topic NAME
@@ -26,7 +27,7 @@ from basketry.operators.itemsets import fpgrowth_itemsets, mining_baskets
 from basketry.operators.messages import encode_messages
 from basketry.operators.recommend import recommend
 from basketry.operators.rules import all_split_rules, preview_rules, single_consequent_rules
-from basketry.plans.common import resolve_support
+from basketry.plans.common import LIBRARY_SUPPORT
 from basketry.plans.tree_job import tree_itemsets
 from basketry.sources import basket_store, rule_store, sales, topic
 from basketry.streaming import jobs as J
@@ -36,12 +37,17 @@ from basketry.streaming.source import read_message_stream
 def library_job(spark: SparkSession, args) -> None:
     docs = basket_store.read_basket_store(spark, args.baskets, args.format)
     sets = mining_baskets(docs)
-    support = resolve_support(sets, args.min_support)
-    itemsets = fpgrowth_itemsets(sets, support)
+    itemsets = fpgrowth_itemsets(sets, args.min_support)
+    print("Preview of the itemsets; all are in --itemsets")
     itemsets.show(20, truncate=False)
+    if args.itemsets:
+        itemsets.write.format(args.format).mode("overwrite").save(args.itemsets)
     rules = single_consequent_rules(itemsets, sets.select(F.count(F.lit(1))).scalar(), args.min_confidence)
     preview_rules(rules, 100).show(100, truncate=False)
-    recommend(docs, rules, keep_cols=("transaction_id",), item_freq=I.item_occurrences(docs)).show(20, truncate=False)
+    predictions = recommend(docs, rules, keep_cols=("transaction_id",), item_freq=I.item_occurrences(docs))
+    predictions.write.format(args.format).mode("overwrite").save(args.predictions)
+    print("Preview of the predictions; all are in --predictions")
+    spark.read.format(args.format).load(args.predictions).show(20, truncate=False)
     rule_store.append_rules(rules, args.rule_store, args.format)
 
 
@@ -56,7 +62,9 @@ def pair_job(spark: SparkSession, args) -> None:
 def tree_job(spark: SparkSession, args) -> None:
     docs = basket_store.read_basket_store(spark, args.baskets, args.format)
     itemsets = tree_itemsets(docs, args.min_support, args.min_count)
-    all_split_rules(itemsets, args.min_confidence).show(1000, truncate=False)
+    all_split_rules(itemsets, args.min_confidence).write.format(args.format).mode("overwrite").save(args.rules)
+    print("The most confident rules; all are in --rules")
+    preview_rules(spark.read.format(args.format).load(args.rules), 100).show(100, truncate=False)
 
 
 def load_sales(spark: SparkSession, args) -> None:
@@ -100,13 +108,16 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--min-confidence", type=float, default=confidence)
 
     p = sub.add_parser("library-job")
-    store_args(p, None, 0.05)
+    store_args(p, LIBRARY_SUPPORT, 0.05)
     p.add_argument("--rule-store", required=True)
+    p.add_argument("--predictions", required=True)
+    p.add_argument("--itemsets")
     p = sub.add_parser("pair-job")
     store_args(p, 0.0002, 0.05)
     p.add_argument("--rule-store", required=True)
     p = sub.add_parser("tree-job")
     store_args(p, 0.0007, 0.1)
+    p.add_argument("--rules", required=True)
     p.add_argument("--min-count", type=int, default=None)
     p = sub.add_parser("load-sales")
     p.add_argument("--csv", required=True)

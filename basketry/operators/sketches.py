@@ -1,10 +1,6 @@
 """Approximate summaries with stated error bounds.
 
-* ``heavy_hitters``: a Misra-Gries summary per partition, merged by summing
-  counters.  Each partition summary keeps ceil(1/eps) counters and
-  undercounts any item by at most (partition rows) / (counters + 1), so the
-  merged estimate undercounts by less than eps * M.  Only the summaries are
-  shuffled, one small table per task.
+* ``heavy_hitters``: Spark's ``approx_top_k`` with enough tracked items for the bound.
 * ``basket_size_quantiles``: Spark's ``percentile_approx`` (Greenwald-Khanna)
   with a rank error of 1 / accuracy.
 * ``approx_distinct``: HyperLogLog++ via ``approx_count_distinct``.
@@ -12,72 +8,28 @@
 
 from __future__ import annotations
 
-import sys
-
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import item_set
-from basketry.session import scratch_path
-
-
-def _misra_gries(value_col: str, counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        rows = 0
-        for batch in batches:
-            values = batch[value_col].dropna()
-            rows += len(values)
-            counts = values.value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-            if len(totals) > 4 * counters:
-                totals = _reduce(totals, counters)
-        if totals is not None and len(totals) > counters:
-            totals = _reduce(totals, counters)
-        out = pd.DataFrame({"value": pd.Series(dtype="int64"), "count": pd.Series(dtype="int64")})
-        if totals is not None and len(totals):
-            out = pd.DataFrame({"value": totals.index.astype("int64"), "count": totals.values.astype("int64")})
-        # The partition's row count travels as a row with a null value.
-        marker = pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [rows]})
-        yield pd.concat([out.astype({"value": "Int64"}), marker], ignore_index=True)
-
-    return summarize
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep the largest ``counters`` counters, each lowered by the next largest count."""
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[counters]
-    kept = ordered.iloc[:counters] - cut
-    return kept[kept > 0]
 
 
 def heavy_hitters(df: DataFrame, col: str, phi: float = 0.005, eps: float = 0.0005) -> DataFrame:
-    """Codes whose count may exceed phi * M, with estimates within eps * M (M = non-null rows).
+    """Values whose count may exceed phi * M, with estimates within eps * M (M = non-null rows).
 
-    Every value with a true count above phi * M is returned; none below
-    (phi - eps) * M is.  Null values are never returned.  The data is read
-    once; the merged summaries (at most ceil(1/eps) rows per task) are stored
-    in the checkpoint folder before M and the estimates are read from them.
+    Every value with a true count above phi * M is returned; none below (phi - eps) * M is.
+    Null values are never returned.  The data is read once.
     """
     if not 0 < eps < phi:
         raise ValueError("need 0 < eps < phi")
-    counters = math.ceil(1.0 / eps)
-    summaries = df.select(F.col(col).cast("long").alias(col)).mapInPandas(
-        _misra_gries(col, counters), "value long, count long"
-    )
-    spark = df.sparkSession
-    path = scratch_path(spark, "heavy-hitter-summaries")
-    summaries.groupBy("value").agg(F.sum("count").alias("est")).write.parquet(path)
-    merged = spark.read.parquet(path)
-    m = merged.where(F.col("value").isNull()).select(F.sum("est")).scalar()
-    return merged.where(F.col("value").isNotNull() & (F.col("est") > (F.lit(phi - eps) * m))).select(
-        F.col("value").alias(col), F.col("est").cast("long").alias("est_count")
+    # The summary overcounts by at most 3.5 * M / (4/3 * tracked).
+    tracked, most = math.ceil(4 / eps), math.ceil(1 / (phi - eps)) + 1
+    found = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("m"))
+    return found.select("m", F.inline("top").alias("value", "est_count")).where(F.col("est_count") >= F.lit(phi) * F.col("m")).select(
+        F.col("value").alias(col), "est_count"
     )
 
 
@@ -94,8 +46,3 @@ def basket_size_quantiles(
     return values.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("size")))
     ).select(F.col("q").cast("double"), F.col("size").cast("int"))
-
-
-# Ship this module's task code with the tasks, so executors need only pandas,
-# not this package, on their Python path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,30 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
-
-# The library job's support.  When it resolves to a minimum count of one,
-# every subset of every basket is "frequent" (2^100 sets for one 100-item
-# basket), so the job falls back to the exploration support below.
+# The library job's support, whatever the number of baskets.  It must stand for two baskets or
+# more: at a minimum count of one, every subset of every basket is frequent.
 LIBRARY_SUPPORT = 0.0001
-EXPLORATION_SUPPORT = 0.005
 LIBRARY_CONFIDENCE = 0.05
 
 PAIR_SUPPORT = 0.0002
 PAIR_CONFIDENCE = 0.05
 TREE_SUPPORT = 0.0007
 TREE_CONFIDENCE = 0.1
-
-
-def resolve_support(sets: DataFrame, min_support: float | None, preferred: float = LIBRARY_SUPPORT,
-                    fallback: float = EXPLORATION_SUPPORT) -> float:
-    """``min_support`` when given; else ``preferred`` unless ceil(preferred * N) <= 1, then ``fallback``.
-
-    N is the number of rows of ``sets`` (one count action).
-    """
-    if min_support is not None:
-        return float(min_support)
-    n = sets.count()
-    return preferred if math.ceil(preferred * n) > 1 else fallback

@@ -19,7 +19,7 @@ from basketry.operators.rules import preview_rules as preview
 from basketry.operators.rules import single_consequent_rules
 from basketry.operators.sketches import basket_size_quantiles
 from basketry.operators.items import item_occurrences
-from basketry.plans.common import LIBRARY_CONFIDENCE, resolve_support
+from basketry.plans.common import LIBRARY_CONFIDENCE, LIBRARY_SUPPORT
 from basketry.session import scratch_path
 from basketry.sources import rule_store, tables
 
@@ -42,22 +42,22 @@ def library_rules(sets: DataFrame, min_support: float, min_confidence: float = L
     return single_consequent_rules(itemsets, n, min_confidence)
 
 
-def library_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float | None = None) -> DataFrame:
+def library_frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT) -> DataFrame:
     """Every itemset held by at least ceil(min_support * N) stored baskets."""
     sets = _sets(spark, data_dir)
-    return fpgrowth_itemsets(sets, resolve_support(sets, min_support))
+    return fpgrowth_itemsets(sets, min_support)
 
 
 def library_association_rules(
     spark: SparkSession,
     data_dir: str,
-    min_support: float | None = None,
+    min_support: float = LIBRARY_SUPPORT,
     min_confidence: float = LIBRARY_CONFIDENCE,
     rule_store_path: str | None = None,
 ) -> DataFrame:
     """Mine rules and append them to the rule store; returns the rules this run wrote."""
     sets = _sets(spark, data_dir)
-    rules = library_rules(sets, resolve_support(sets, min_support), min_confidence)
+    rules = library_rules(sets, min_support, min_confidence)
     store = rule_store_path or scratch_path(spark, "rule-store")
     run = scratch_path(spark, "library-run")
     rules.write.parquet(run)
@@ -67,29 +67,29 @@ def library_association_rules(
 
 
 def library_basket_predictions(
-    spark: SparkSession, data_dir: str, min_support: float | None = None, min_confidence: float = LIBRARY_CONFIDENCE
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, min_confidence: float = LIBRARY_CONFIDENCE
 ) -> DataFrame:
     """Suggestions for every stored basket from the library job's rules."""
     docs = tables.basket_docs(spark, data_dir)
     sets = mining_baskets(docs)
-    rules = library_rules(sets, resolve_support(sets, min_support), min_confidence)
+    rules = library_rules(sets, min_support, min_confidence)
     return recommend(
         docs, rules, key_cols=("doc_id",), keep_cols=("transaction_id", "product_codes"), item_freq=item_occurrences(docs)
     ).select("doc_id", "transaction_id", "product_codes", "prediction")
 
 
-def preview_rules(spark: SparkSession, data_dir: str, n: int = 100, min_support: float | None = None) -> DataFrame:
+def preview_rules(spark: SparkSession, data_dir: str, n: int = 100, min_support: float = LIBRARY_SUPPORT) -> DataFrame:
     """The n most confident library rules."""
     sets = _sets(spark, data_dir)
-    return preview(library_rules(sets, resolve_support(sets, min_support)), n)
+    return preview(library_rules(sets, min_support), n)
 
 
 def all_split_rules(
-    spark: SparkSession, data_dir: str, min_support: float | None = None, min_confidence: float = 0.1
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, min_confidence: float = 0.1
 ) -> DataFrame:
     """Many-to-many rules from every split of every library itemset."""
     sets = _sets(spark, data_dir)
-    itemsets = fpgrowth_itemsets(sets, resolve_support(sets, min_support))
+    itemsets = fpgrowth_itemsets(sets, min_support)
     n = sets.select(F.count(F.lit(1))).scalar()
     return split_rules(itemsets, min_confidence, n=n).select(
         "antecedent", "consequent", "confidence", "support", "lift"
@@ -97,12 +97,11 @@ def all_split_rules(
 
 
 def frequent_itemsets_levelwise(
-    spark: SparkSession, data_dir: str, min_support: float | None = None, max_len: int = 3
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, max_len: int = 3
 ) -> DataFrame:
     """Frequent itemsets of up to ``max_len`` items, mined level by level."""
     sets = _sets(spark, data_dir, keep=("doc_id",)).withColumnRenamed("doc_id", "basket_id")
-    support = resolve_support(sets, min_support)
-    min_count = int(sets.select(F.ceil(F.lit(support) * F.count(F.lit(1)))).first()[0])
+    min_count = int(sets.select(F.ceil(F.lit(min_support) * F.count(F.lit(1)))).first()[0])
     found = levelwise_itemsets(sets, max(min_count, 1), max_len=max_len)
     return found.select("items", "freq", F.size("items").alias("size"))
 
@@ -195,19 +194,19 @@ def rule_store_dedup(spark: SparkSession, data_dir: str, store_path: str | None
 
 
 def rule_store_upsert(
-    spark: SparkSession, data_dir: str, min_support: float | None = None, store_path: str | None = None
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, store_path: str | None = None
 ) -> DataFrame:
     """Merge a fresh library run into the deduplicated rule store and write the result."""
     stored = dedup_rules(tables.rule_docs(spark, data_dir))
     sets = _sets(spark, data_dir)
-    fresh = library_rules(sets, resolve_support(sets, min_support))
+    fresh = library_rules(sets, min_support)
     merged = upsert_rules(stored, fresh)
     store = store_path or scratch_path(spark, "rule-store-merged")
     merged.write.mode("overwrite").parquet(store)
     return spark.read.parquet(store)
 
 
-def rule_confidence_drift(spark: SparkSession, data_dir: str, min_support: float | None = None) -> DataFrame:
+def rule_confidence_drift(spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT) -> DataFrame:
     """How far each stored rule's confidence has moved against a fresh library run.
 
     Stored rules are the rule store without rerun copies.  One row per rule
@@ -218,7 +217,7 @@ def rule_confidence_drift(spark: SparkSession, data_dir: str, min_support: float
         "antecedent", "consequent", F.col("confidence").alias("stored_confidence")
     )
     sets = _sets(spark, data_dir)
-    fresh = library_rules(sets, resolve_support(sets, min_support)).select(
+    fresh = library_rules(sets, min_support).select(
         "antecedent", "consequent", F.col("confidence").alias("fresh_confidence")
     )
     joined = stored.join(fresh, ["antecedent", "consequent"], "full_outer")
@@ -262,14 +261,11 @@ def shared_brand_rules_top100(
 
 # ---------------------------------------------------------------- DuckDB statements of the results
 
-# The library support as the jobs resolve it: 0.0001 unless that means a
-# minimum count of one, then 0.005.
+# At the support 0.005.
 _LIBRARY_CUTOFF_CTE = """
 sets AS (SELECT doc_id, list_distinct(product_codes) AS s FROM basket_docs WHERE product_codes IS NOT NULL),
 n AS (SELECT count(*)::DOUBLE AS n FROM sets),
-cutoff AS (
-  SELECT CASE WHEN ceil(0.0001::DOUBLE * n) > 1 THEN ceil(0.0001::DOUBLE * n) ELSE ceil(0.005::DOUBLE * n) END AS m
-  FROM n)
+cutoff AS (SELECT ceil(0.005::DOUBLE * n) AS m FROM n)
 """
 
 FREQUENT_ITEMSETS_LEVELWISE_SQL = f"""

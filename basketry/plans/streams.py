@@ -18,7 +18,7 @@ from basketry.operators.itemsets import levelwise_itemsets
 from basketry.operators.recommend import antecedent_groups
 from basketry.operators.lateness import late_messages
 from basketry.operators.rules import single_consequent_rules
-from basketry.plans.common import LIBRARY_CONFIDENCE, resolve_support
+from basketry.plans.common import LIBRARY_CONFIDENCE, LIBRARY_SUPPORT
 from basketry.plans.library import library_rules
 from basketry.plans.store import DECODED_MESSAGES_CTE, UPSERT_LATE_LINES_SQL
 from basketry.operators.itemsets import mining_baskets
@@ -95,7 +95,7 @@ def _read_suggestions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_library_predictions(
-    spark: SparkSession, data_dir: str, min_support: float | None = None, trigger: dict | None = None,
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, trigger: dict | None = None,
     work_path: str | None = None,
 ) -> DataFrame:
     """Library rules fitted once on the store, then applied to every decoded message.
@@ -110,7 +110,7 @@ def stream_library_predictions(
     if not path_exists(spark, f"{groups_path}/_SUCCESS"):
         docs = tables.basket_docs(spark, data_dir)
         sets = mining_baskets(docs)
-        rules = library_rules(sets, resolve_support(sets, min_support), LIBRARY_CONFIDENCE)
+        rules = library_rules(sets, min_support, LIBRARY_CONFIDENCE)
         antecedent_groups(rules, item_occurrences(docs)).write.mode("overwrite").parquet(groups_path)
     _run(J.start_recommendations(_messages(spark, data_dir), groups_path, f"{work}/out", f"{work}/checkpoint",
                                  trigger=trigger or BOUNDED))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.functions.ids import with_doc_id
 
 # The loader writes at most this many baskets per file, as the bulk loader
 # inserts at most this many documents per batch.
@@ -41,9 +42,9 @@ def clean_basket_store(docs: DataFrame, quarantine_path: str | None = None) -> D
 
 
 def append_baskets(baskets: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Append baskets to the store in files of at most ``BASKETS_PER_FILE`` rows."""
+    """Append baskets to the store in files of at most ``BASKETS_PER_FILE`` rows; baskets without an id get one."""
     (
-        baskets.write.format(fmt)
+        with_doc_id(baskets, "transaction_id").write.format(fmt)
         .mode("append")
         .option("maxRecordsPerFile", BASKETS_PER_FILE)
         .options(**(options or {}))
@@ -52,9 +53,9 @@ def append_baskets(baskets: DataFrame, path: str, fmt: str = "parquet", options:
 
 
 def replace_baskets(baskets: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Replace the whole store with ``baskets``."""
+    """Replace the whole store with ``baskets``; baskets without an id get one."""
     (
-        baskets.write.format(fmt)
+        with_doc_id(baskets, "transaction_id").write.format(fmt)
         .mode("overwrite")
         .option("maxRecordsPerFile", BASKETS_PER_FILE)
         .options(**(options or {}))

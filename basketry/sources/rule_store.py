@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
+from basketry.functions.ids import with_doc_id
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
 
 def as_rule_rows(rules: DataFrame) -> DataFrame:
-    """Rules in the store's shape; miners that give no lift or support write nulls."""
+    """Rules in the store's shape, each with an id; miners that give no lift or support write nulls."""
     cols = []
     for name in RULE_COLUMNS:
         if name in rules.columns:
             cols.append(F.col(name))
         else:
             cols.append(F.lit(None).cast("double").alias(name))
-    return rules.select(*cols)
+    return with_doc_id(rules.select(*cols), "antecedent", "consequent")
 
 
 def read_rule_store(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:

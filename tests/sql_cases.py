@@ -1,5 +1,7 @@
 """Pairs of (job, DuckDB statement) compared on the sf0.01 tables."""
 
+from functools import partial
+
 from basketry.plans import catalog, items, library, pair_job, store, streams, tree_job
 
 CASES = {
@@ -42,7 +44,7 @@ CASES = {
     "sales_item_counts": (catalog.sales_item_counts, catalog.SALES_ITEM_COUNTS_SQL),
     "repeated_item_lines": (catalog.repeated_item_lines, catalog.REPEATED_ITEM_LINES_SQL),
     "named_rules_report": (catalog.named_rules_report, catalog.NAMED_RULES_REPORT_SQL),
-    "frequent_itemsets_levelwise": (library.frequent_itemsets_levelwise, library.FREQUENT_ITEMSETS_LEVELWISE_SQL),
+    "frequent_itemsets_levelwise": (partial(library.frequent_itemsets_levelwise, min_support=0.005), library.FREQUENT_ITEMSETS_LEVELWISE_SQL),
     "recommend_from_stored_rules": (library.recommend_from_stored_rules, library.RECOMMEND_FROM_STORED_RULES_SQL),
     "rule_store_dedup": (library.rule_store_dedup, library.RULE_STORE_DEDUP_SQL),
     "shared_brand_rules_top100": (library.shared_brand_rules_top100, library.SHARED_BRAND_RULES_TOP100_SQL),

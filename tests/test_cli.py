@@ -14,11 +14,12 @@ def test_library_job_appends_rules_each_run(spark):
     )
     docs.write.parquet(os.path.join(folder, "baskets"))
     args = ["library-job", "--baskets", os.path.join(folder, "baskets"), "--rule-store", os.path.join(folder, "rules"),
-            "--min-support", "0.5", "--min-confidence", "0.1"]
+            "--predictions", os.path.join(folder, "predictions"), "--min-support", "0.5", "--min-confidence", "0.1"]
     cli.main(args)
     first = spark.read.parquet(os.path.join(folder, "rules")).count()
     cli.main(args)
     assert first == 13
+    assert spark.read.parquet(os.path.join(folder, "predictions")).count() == 5
     assert spark.read.parquet(os.path.join(folder, "rules")).count() == 2 * first
 
 

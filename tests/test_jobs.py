@@ -60,10 +60,10 @@ def close(a, b):
 
 
 def test_library_itemsets_equal_levelwise_miner(spark, folder):
-    lib = itemset_dict(library.library_frequent_itemsets(spark, folder))
+    lib = itemset_dict(library.library_frequent_itemsets(spark, folder, min_support=0.005))
     sets = mining_baskets(tables.basket_docs(spark, folder), keep=("doc_id",)).withColumnRenamed("doc_id", "basket_id")
     n = sets.count()
-    min_count = math.ceil(0.005 * n)  # support 0.0001 resolves to a count of 1 here
+    min_count = math.ceil(0.005 * n)
     assert lib == itemset_dict(levelwise_itemsets(sets, min_count))
     assert all(v >= min_count for v in lib.values())
     for x in lib:
@@ -72,31 +72,31 @@ def test_library_itemsets_equal_levelwise_miner(spark, folder):
 
 
 def test_library_rules_preview_and_split_rules(spark, folder):
-    lib = itemset_dict(library.library_frequent_itemsets(spark, folder))
+    lib = itemset_dict(library.library_frequent_itemsets(spark, folder, min_support=0.005))
     n = mining_baskets(tables.basket_docs(spark, folder)).count()
     expected = rules_from_itemsets(lib, n, 0.05)
     got = {(tuple(r.antecedent), tuple(r.consequent)): (r.confidence, r.lift, r.support)
-           for r in library.library_association_rules(spark, folder).collect()}
+           for r in library.library_association_rules(spark, folder, min_support=0.005).collect()}
     assert got.keys() == expected.keys()
     assert all(close(got[k], expected[k]) for k in got)
-    preview = library.preview_rules(spark, folder).orderBy("rank").collect()
+    preview = library.preview_rules(spark, folder, min_support=0.005).orderBy("rank").collect()
     order = sorted(expected, key=lambda k: (-expected[k][0], k[0], k[1]))[:100]
     assert [(tuple(r.antecedent), tuple(r.consequent)) for r in preview] == order
-    split = library.all_split_rules(spark, folder, min_confidence=0.05)
+    split = library.all_split_rules(spark, folder, min_support=0.005, min_confidence=0.05)
     single = {(tuple(r.antecedent), tuple(r.consequent)): (r.confidence, r.lift, r.support)
               for r in split.where(F.size("consequent") == 1).collect()}
     assert single.keys() == got.keys() and all(close(single[k], got[k]) for k in got)
 
 
 def test_library_predictions(spark, folder):
-    lib = itemset_dict(library.library_frequent_itemsets(spark, folder))
+    lib = itemset_dict(library.library_frequent_itemsets(spark, folder, min_support=0.005))
     n = mining_baskets(tables.basket_docs(spark, folder)).count()
     rules = rules_from_itemsets(lib, n, 0.05)
     by_ante = {}
     for (a, c) in rules:
         by_ante.setdefault(a, set()).update(c)
     docs = {r.doc_id: r.product_codes for r in tables.basket_docs(spark, folder).collect()}
-    got = {r.doc_id: r.prediction for r in library.library_basket_predictions(spark, folder).collect()}
+    got = {r.doc_id: r.prediction for r in library.library_basket_predictions(spark, folder, min_support=0.005).collect()}
     assert got.keys() == docs.keys()
     for doc_id, codes in docs.items():
         have = {c for c in (codes or []) if c is not None}
@@ -134,9 +134,9 @@ def test_tree_itemsets_and_rules(spark, folder):
 def test_rule_store_upsert_is_idempotent(spark, folder):
     from basketry.operators.rule_maintenance import upsert_rules
 
-    merged = library.rule_store_upsert(spark, folder)
+    merged = library.rule_store_upsert(spark, folder, min_support=0.005)
     stored = library.rule_store_dedup(spark, folder)
-    fresh = library.library_association_rules(spark, folder)
+    fresh = library.library_association_rules(spark, folder, min_support=0.005)
     keys = lambda df: {(tuple(r.antecedent), tuple(r.consequent)) for r in df.collect()}
     assert keys(merged) == keys(stored) | keys(fresh)
     assert keys(merged.where("from_run")) == keys(fresh)
@@ -212,7 +212,7 @@ def test_stream_library_predictions_match_batch(spark, folder):
     from basketry.operators.messages import basket_rows
     from basketry.plans.library import library_rules
 
-    streamed = {r.msg_offset: r.prediction for r in streams.stream_library_predictions(spark, folder).collect()}
+    streamed = {r.msg_offset: r.prediction for r in streams.stream_library_predictions(spark, folder, min_support=0.005).collect()}
     sets = mining_baskets(tables.basket_docs(spark, folder))
     rules = library_rules(sets, 0.005)
     baskets = basket_rows(tables.messages(spark, folder), keep=("msg_offset",))
@@ -261,10 +261,10 @@ def test_distinct_items_per_window_bounds(spark, folder):
 
 def test_rule_confidence_drift(spark, folder):
     got = {(tuple(r.antecedent), tuple(r.consequent)): (r.stored_confidence, r.fresh_confidence, r.status)
-           for r in library.rule_confidence_drift(spark, folder).collect()}
+           for r in library.rule_confidence_drift(spark, folder, min_support=0.005).collect()}
     stored = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence for r in library.rule_store_dedup(spark, folder).collect()}
     fresh = {(tuple(r.antecedent), tuple(r.consequent)): r.confidence
-             for r in library.library_association_rules(spark, folder).collect()}
+             for r in library.library_association_rules(spark, folder, min_support=0.005).collect()}
     assert got.keys() == stored.keys() | fresh.keys()
     for k, (s, f, status) in got.items():
         assert s == stored.get(k) and (f is None) == (k not in fresh)
