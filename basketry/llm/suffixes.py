@@ -26,8 +26,8 @@ from basketry.session import default_parallelism
 LENGTH, GRAM = 50, 16
 #: Strings of one suffix; the kept ones are bits of a long.
 MOST = 60
-#: Anchor ranges for each shuffle partition.
-RANGES = 4
+#: Anchor ranges for each shuffle partition; a task holds one at a time.
+RANGES = 32
 _GRAMS, _SUFFIXES = Hasher(31), Hasher(32)
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
