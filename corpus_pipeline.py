@@ -20,6 +20,8 @@ from basketry.sources.tables import read_table
 
 #: A document below this mean probability has no main language.
 MIN_LANGUAGE_SCORE = 0.4
+#: Documents that share this percentage of their word shingles are near-duplicates in training data.
+SHARED_PERCENT = 80
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    kept = near_duplicates(docs, SHARED_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
 
 

@@ -16,6 +16,7 @@ from basketry.llm.mixing import mix_sources
 from basketry.llm.personal import find_personal, personal_report, remove_personal
 from basketry.llm.repeats import remove_repeats
 from basketry.llm.suffixes import remove_copied_bytes
+from corpus_pipeline import drop_near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, label string, rate double"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -83,6 +84,15 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_training_data_has_no_documents_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    edit = lambda *places: " ".join("other" if k in places else w for k, w in enumerate(words))
+    # 100 shingles each; an edit replaces five: 90 of 110 are shared (82%), then 85 of 115 (74%).
+    rows = [(1, edit()), (2, edit(30, 60)), (3, edit(20, 50, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_tokens_equal_the_tokenizer(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
