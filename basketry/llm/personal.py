@@ -23,8 +23,8 @@ from basketry.llm.steps import cut
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-#: Words on each side of an entity that may reveal it, and the longest word considered.
-NEAR, LONGEST = 5, 40
+#: Words on each side of an entity that may reveal it.
+NEAR = 5
 #: Share of an entity's information that a term may give away; it must do so in so many different texts.
 DISCLOSURE, EVIDENCE = 0.9, 2
 
@@ -37,7 +37,9 @@ _WORD = re.compile(r"[^ \t-\r]+")
 _TERMS = Hasher(7)
 _PLACE = [T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]
 _SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), *_PLACE]))
-_NEAR = T.ArrayType(T.StructType([T.StructField("entity", T.StringType()), T.StructField("term", T.LongType()), *_PLACE]))
+#: White space, and bytes that may begin or end a term: letters, digits and all beyond ASCII.
+_WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+_SOLID = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -72,36 +74,72 @@ def find_personal(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _term_key(word: str) -> int:
-    data = np.frombuffer(word.encode(), np.uint8)
-    return int(_TERMS.spans(_TERMS.lower_values[data], np.array([0]), np.array([len(data)]))[0].view(np.int64))
+def _bare(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bytes with spaces for punctuation at the edges of words, so that a name before a comma is the same name."""
+    solid = _SOLID[data]
+    for lead in (data[:-1] == 0xC2, (data[:-2] == 0xE2) & (data[1:-1] == 0x80)):  # as in « and “
+        at = np.flatnonzero(lead)
+        for k in range(len(data) - len(lead) + 1):
+            solid[at + k] = False
+    before = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(solid, out=before[1:])
+    open_gap = np.zeros(before[-1] + 1, bool)  # gaps between solid bytes that hold white space or an end of a text
+    open_gap[before[offsets]] = True
+    open_gap[before[:-1][_WHITE[data]]] = True
+    return np.where(~solid & open_gap[before[:-1]], np.uint8(32), data)
 
 
-def _near(text: str, spans: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Terms beside each entity, with their places."""
-    taken = [(i, j) for i, _, j in spans]
-    reach = NEAR * (LONGEST + 1)
-    for start, kind, end in spans:
-        entity = f"{KINDS[kind]}:{re.sub('[^a-z0-9@]', '', text[start:end].lower())}"
-        left = [m.span() for m in _WORD.finditer(text, max(0, start - reach), start)][-NEAR:]
-        right = [m.span() for m in _WORD.finditer(text, end, end + reach)][:NEAR]
-        for i, j in left + right:
-            word = text[i:j]
-            if j - i <= LONGEST and sum(map(str.isalpha, word)) >= 3 and not any(a < j and i < b for a, b in taken):
-                yield {"entity": entity, "term": _term_key(word), "start": i, "end": j}
+def _terms(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and their places in code points."""
+    data, offsets = text_bytes(pa.array([text], pa.string()))
+    words = split_words(_bare(data, offsets), offsets, _TERMS, lower=True)
+    points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return words.hashes.view(np.int64), points[words.starts], points[words.ends]
 
 
-@F.arrow_udf(T.StructType([T.StructField("spans", _SPANS), T.StructField("near", _NEAR)]))
+def _taken(starts: np.ndarray, ends: np.ndarray, spans: list[dict]) -> np.ndarray:
+    """Which words overlap a span."""
+    change = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(change, np.searchsorted(ends, [s["start"] for s in spans], "right"), 1)
+    np.add.at(change, np.searchsorted(starts, [s["end"] for s in spans]), -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+@F.arrow_udf(T.StructType([T.StructField("spans", _SPANS), T.StructField("entities", T.ArrayType(T.StringType()))]))
 def _scan(column: pa.Array) -> pa.Array:
-    spans, near = [], []
+    spans, entities = [], []
     for text in column:
         text = text.as_py() or ""
         found = find_personal(text)
         spans.append([{"kind": KINDS[k], "start": i, "end": j} for i, k, j in found])
-        near.append(list(_near(text, found)) if found else [])
+        entities.append(sorted({f"{KINDS[k]}:{re.sub('[^a-z0-9@]', '', text[i:j].lower())}" for i, k, j in found}))
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    terms = pa.struct([("entity", pa.string()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(kind)), pa.array(near, pa.list_(terms))], ["spans", "near"])
+    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(kind)), pa.array(entities, pa.list_(pa.string()))], ["spans", "entities"])
+
+
+def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words within NEAR words of an entity in each text."""
+    for batch in batches:
+        for text_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes, starts, ends = _terms(text)
+            taken = _taken(starts, ends, spans)
+            near = np.convolve(taken, np.ones(2 * NEAR + 1), "full")[NEAR : NEAR + len(taken)] > 0 if len(taken) else taken
+            terms = np.unique(hashes[near & ~taken])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), text_id, np.int64)), pa.array(terms)], ["text_id", "term"])
+
+
+@F.arrow_udf(_SPANS)
+def _places(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
+    """Every place of the given terms in each text, but for those that a span covers already."""
+    out = []
+    for text, found, wanted in zip(texts, spans, terms):
+        places = []
+        if wanted.is_valid and text.is_valid:
+            hashes, starts, ends = _terms(text.as_py())
+            chosen = np.isin(hashes, np.array(wanted.as_py(), np.int64)) & ~_taken(starts, ends, found.as_py())
+            places = [{"kind": TERM, "start": i, "end": j} for i, j in zip(starts[chosen].tolist(), ends[chosen].tolist())]
+        out.append(places)
+    return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
 
 def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +147,8 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         column = batch.column(0)
         for i, j in slices(column, 16 << 20):
-            words = split_words(*text_bytes(column.slice(i, j - i)), _TERMS, lower=True)
+            data, offsets = text_bytes(column.slice(i, j - i))
+            words = split_words(_bare(data, offsets), offsets, _TERMS, lower=True)
             if len(words.hashes):
                 owner = owners(words.first, np.arange(len(words.hashes))).astype(np.uint64)
                 _, once = np.unique(mix(words.hashes + owner * np.uint64(0x9E3779B97F4A7C15)), return_index=True)
@@ -120,33 +159,46 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def personal_spans(docs: DataFrame, disclosure: float = DISCLOSURE, evidence: int = EVIDENCE) -> DataFrame:
     """Spans of personal data and of revealing terms in each document's text.
 
-    Returns ``doc_id``, ``text_id`` (a hash of the text, null for null) and ``spans``, in
-    order of start and kind, as code points with the end exclusive.  Null and empty texts have
-    none.  Repeated rows and other columns change nothing; equal texts count as one piece of
-    evidence.  The terms are judged on all rows, so they depend on the corpus.
+    Returns ``doc_id``, ``text_id`` (a hash of the text) and ``spans``, in order of start and
+    kind, as code points with the end exclusive.  Null and empty texts have none.  A revealing
+    term is marked wherever it stands in a text that holds its entity.  Shares are of rows, so
+    a copied text weighs as often as it occurs, but equal texts count as one piece of evidence.
+    The terms are judged on all rows, so they depend on the corpus.
     """
-    spark = docs.sparkSession
     text_id = F.xxhash64("text")
-    found = cut(lambda: docs.select("doc_id", text_id.alias("text_id"), _scan("text").alias("found")).select("doc_id", "text_id", "found.*"))
-    near = found.select("doc_id", "text_id", F.explode("near").alias("near")).select("doc_id", "text_id", "near.*")
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("text_id").alias("n_both")).where(F.col("n_both") >= evidence)
-    entities = near.groupBy("entity").agg(F.count_distinct("text_id").alias("n_entity"))
-    terms = docs.select("text").mapInArrow(_term_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
+    found = cut(
+        lambda: docs.select("doc_id", "text", text_id.alias("text_id"), _scan("text").alias("found")).select(
+            "doc_id", "text_id", "found.*", F.when(F.size("found.spans") > 0, F.col("text")).alias("text")
+        )
+    )
+    held = found.select("text_id", F.explode("entities").alias("entity")).groupBy("text_id", "entity").agg(F.count("*").alias("copies"))
+    # Entities that stand in the same texts reveal alike, so one key serves them all.
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor(F.xxhash64("text_id")).alias("group")
+    )
     information = -F.log2(F.col("n_entity") / F.lit(float(max(found.count(), 2))))
-    told = 1 + F.log2(F.col("n_both") / F.greatest("n_term", "n_both")) / information
+    # A term in more rows than ``most`` can't reach the threshold, even if it stands beside the entity each time.
+    most = F.col("n_entity") * F.pow(F.lit(2.0), (1 - disclosure) * information) * (1 + 1e-9)
+    entities = entities.where((F.col("n_texts") >= evidence) & (information > 0)).select("entity", "group", "n_entity", most.alias("most"))
+    shared = cut(lambda: held.join(entities, "entity").select("text_id", "copies", "group", "n_entity", "most").distinct())
+    highest = shared.agg(F.max("most")).first()[0] or 0.0
+    terms = docs.select("text").mapInArrow(_term_documents, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n_term"))
+    rare = terms.where(F.col("n_term").between(evidence, highest))
+    words = found.where("text is not null").select("text_id", "text", "spans").mapInArrow(_text_terms, "text_id bigint, term bigint")
+    pairs = cut(lambda: words.join(rare, "term").distinct().join(shared, "text_id").where("n_term <= most"))
+    told = 1 + F.log2(F.col("n_both") / F.col("n_term")) / information
     revealing = (
-        pairs.join(entities, "entity").join(terms, "term").where((information > 0) & (told >= disclosure)).select("entity", "term")
-    )
-    added = (
-        near.join(revealing, ["entity", "term"])
-        .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_id").alias("of_text"))
-        .agg(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end")).alias("added"))
+        pairs.groupBy("group", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both"))
+        .where((F.col("n_texts") >= evidence) & (told >= disclosure))
+        .select("group", "term")
     )
+    added = pairs.join(revealing, ["group", "term"]).groupBy(F.col("text_id").alias("of_text")).agg(F.collect_set("term").alias("terms"))
     kinds = F.array(*(F.lit(k) for k in [*KINDS, TERM]))
     place = lambda s: F.struct(s.start, F.array_position(kinds, s.kind), s.end, s.kind.alias("kind"))
-    joined = F.array_sort(F.transform(F.concat("spans", F.coalesce("added", F.array().cast(_SPANS))), place))
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_id") == F.col("of_text"))
-    return found.join(added, same, "left").select(
+    marked = found.join(added, F.col("text_id") == F.col("of_text"), "left").withColumn("added", _places("text", "spans", "terms"))
+    joined = F.array_sort(F.transform(F.concat("spans", "added"), place))
+    return marked.select(
         "doc_id", "text_id", F.transform(joined, lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))).alias("spans")
     )
 
