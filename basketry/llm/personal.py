@@ -1,7 +1,7 @@
 """Removal of personal data and of words that give it away.
 
-Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  Words
-beside such an entity are terms: over the whole corpus, the pointwise mutual information
+Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  All other
+words and numbers of a text with such an entity are terms: over the whole corpus, the pointwise mutual information
 of term and entity, as a share of the entity's own information, says how much of the
 entity a reader learns from the term.  Terms above the disclosure threshold are
 generalised in the documents that mention the entity.
@@ -23,8 +23,6 @@ from basketry.llm.steps import cut
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-#: Words on each side of an entity that may reveal it.
-NEAR = 5
 #: Share of an entity's information that a term may give away; it must do so in so many different texts.
 DISCLOSURE, EVIDENCE = 0.9, 2
 
@@ -118,13 +116,11 @@ def _scan(column: pa.Array) -> pa.Array:
 
 
 def _text_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words within NEAR words of an entity in each text."""
+    """The different words of each text, but for those in its entities."""
     for batch in batches:
         for text_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
             hashes, starts, ends = _terms(text)
-            taken = _taken(starts, ends, spans)
-            near = np.convolve(taken, np.ones(2 * NEAR + 1), "full")[NEAR : NEAR + len(taken)] > 0 if len(taken) else taken
-            terms = np.unique(hashes[near & ~taken])
+            terms = np.unique(hashes[~_taken(starts, ends, spans)])
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), text_id, np.int64)), pa.array(terms)], ["text_id", "term"])
 
 
@@ -146,7 +142,7 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """How many texts of each stretch hold each word."""
     for batch in batches:
         column = batch.column(0)
-        for i, j in slices(column, 16 << 20):
+        for i, j in slices(column):
             data, offsets = text_bytes(column.slice(i, j - i))
             words = split_words(_bare(data, offsets), offsets, _TERMS, lower=True)
             if len(words.hashes):

@@ -123,6 +123,15 @@ def test_revealing_terms_go_wherever_they_stand(spark):
     assert got[1] == f"1 [TERM] [EMAIL] {far} with “[TERM]”, {far} [TERM]. é" and got[5] == rows[5][1]
 
 
+def test_terms_far_from_the_entity_and_numbers_are_judged(spark):
+    # All personal data here is made up.
+    far = "then they went on to talk of other things for a while"
+    long = "Quimby" * 8
+    rows = [(i, f"{i} Bo, {long} {far} {far} kim@mail.example {far} no 48-213") for i in range(3)] + [(i, f"{far} no {i}") for i in range(3, 60)]
+    got = {r.doc_id: r.text for r in remove_personal(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == f"1 [TERM], [TERM] {far} {far} [EMAIL] {far} no [TERM]" and got[5] == rows[5][1]
+
+
 def test_mixing_repeats_itself_and_meets_the_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("abcd").alias("text"), F.when(F.col("id") % 6 > 0, "big").alias("source"), F.lit(1).alias("rate"))
     mixed = mix_sources(docs, exponent=0.0)
