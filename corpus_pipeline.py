@@ -35,9 +35,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs, SHARED_PERCENT).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Documents without an id all stay, copies too, since nothing tells which of them to drop.
+    """
+    ids = near_duplicates(docs, SHARED_PERCENT).groupBy(F.col("doc_id").alias("gone_id")).agg(F.max("kept").alias("kept"))
+    return docs.join(ids.where("not kept"), docs["doc_id"] == F.col("gone_id"), "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_training_data_has_no_documents_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_documents_without_an_id_stay(spark):
+    rows = [(None, "a text of its own that nobody copied"), (None, "one two three four five six"), (1, "one two three four five six"), (2, "one two three four five six")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(rows[:3], key=str)
+
+
 def test_tokens_equal_the_tokenizer(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
