@@ -142,7 +142,7 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """How many texts of each stretch hold each word."""
     for batch in batches:
         column = batch.column(0)
-        for i, j in slices(column):
+        for i, j in slices(column, 1 << 20):
             data, offsets = text_bytes(column.slice(i, j - i))
             words = split_words(_bare(data, offsets), offsets, _TERMS, lower=True)
             if len(words.hashes):
