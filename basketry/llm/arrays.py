@@ -2,7 +2,9 @@
 
 A word is a longest run of bytes other than space and ``\\t \\n \\v \\f \\r``.
 All hashes are polynomials modulo 2**64 over random byte values, so the hash of
-any word or window is a difference of two prefix sums.
+any word or window is a difference of two prefix sums.  Such polynomials have
+known collisions from about a thousand values on, so a longer span is hashed as
+a tree: in blocks, then over the hashes of its blocks.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-_WHITE = np.zeros(256, bool)
-_WHITE[[32, 9, 10, 11, 12, 13]] = True
+#: Text bytes worked on at once; a worker keeps tables of a few times this size for each hasher.
+SLICE_BYTES = 1 << 20
+#: Values that one polynomial covers.
+BLOCK = 64
+WHITE = np.zeros(256, bool)
+WHITE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 
@@ -43,10 +48,19 @@ class Hasher:
         self._grow(len(values) + 1)
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self.powers[: len(values)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+        lengths = ends - starts
+        hashes = mix((sums[ends] - sums[starts]) * self.inverse[starts] + lengths.astype(np.uint64))
+        long = np.flatnonzero(lengths > BLOCK)
+        if len(long):
+            blocks = -(-lengths[long] // BLOCK)
+            first = np.concatenate([[0], np.cumsum(blocks)])
+            at = np.repeat(starts[long] - first[:-1] * BLOCK, blocks) + np.arange(first[-1]) * BLOCK
+            inner = self.spans(values, at, np.minimum(at + BLOCK, np.repeat(ends[long], blocks)))
+            hashes[long] = mix(self.spans(inner, first[:-1], first[1:]) + lengths[long].astype(np.uint64))
+        return hashes
 
     def rolling(self, values: np.ndarray, length: int) -> np.ndarray:
-        """The hash of each run of ``length`` values, as ``spans`` gives it."""
+        """The hash of each run of ``length`` values, ``BLOCK`` at most, as ``spans`` gives it."""
         self._grow(len(values) + 1)
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self.powers[: len(values)], out=sums[1:])
@@ -98,7 +112,7 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int
 
 def split_words(data: np.ndarray, offsets: np.ndarray, hasher: Hasher, lower: bool = False) -> Words:
     """Words of all texts, none across two texts; ``lower`` hashes A-Z as a-z."""
-    solid = ~_WHITE[data]
+    solid = ~WHITE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | np.concatenate([[True], ~solid[:-1]])))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe import token_digests
 from basketry.llm.embeddings import link_embeddings
+from basketry.llm.infill import infill_digests
 from basketry.llm.language import document_languages
 from basketry.llm.minhash import near_duplicates
 from basketry.llm.mixing import mix_sources
 from basketry.llm.personal import personal_report
+from basketry.llm.phrases import collocations
+from basketry.llm.quality import quality_report
 from basketry.llm.repeats import repeat_digests
 from basketry.llm.suffixes import copied_byte_digests
 from basketry.llm.topk import nearest
@@ -69,3 +72,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of each document's tokens and of the text that they decode to."""
     return token_digests(read_table(spark, data_dir, "documents"), vocabulary_path())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether it stays once its host's common lines are gone."""
+    return quality_report(read_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most beyond chance."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for fill-in-the-middle training, with a check that each can be restored."""
+    return infill_digests(read_table(spark, data_dir, "documents"))

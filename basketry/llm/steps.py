@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
-import gc
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from basketry.session import checkpoint_root
 
-#: Seconds that Spark's cleaner gets in each round.
-PAUSE = 0.3
+#: Makes Spark delete a query's shuffle files when the query ends, not when its plan is garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def cut(build: Callable[[], DataFrame]) -> DataFrame:
     """Write the step that ``build`` returns to the checkpoint folder, so that later steps read it from there.
 
-    Spark deletes the shuffle files of a step once the driver has collected its plan as garbage.
-    That may be hours later on a quiet driver, so it is asked to collect now; the step comes as a
-    function so that nobody else still holds it then.
+    The shuffle files of the step are deleted as soon as it is written.
     """
     step = build()
-    checkpoint_root(step.sparkSession)
-    done = step.checkpoint()
-    del step
-    for _ in range(2):  # what the first round frees still holds some of the plan
-        gc.collect()
-        done.sparkSession.sparkContext._jvm.System.gc()
-        time.sleep(PAUSE)
-    return done
+    spark = step.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return step.checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP)
+        else:
+            spark.conf.set(CLEANUP, before)
