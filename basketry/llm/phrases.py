@@ -13,6 +13,7 @@ from a bit table of fixed size; it may let a rare phrase through, but never lose
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -112,6 +113,13 @@ def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.cumsum(_BREAK[data] + edge[:-1].astype(np.int64))[starts]
 
 
+def _word_array(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    keep = np.zeros(len(data) + 1, np.int8)
+    keep[starts] = 1
+    keep[ends] -= 1
+    return text_array(data[np.cumsum(keep[:-1], dtype=np.int8) > 0], np.concatenate([[0], np.cumsum(ends - starts)]))
+
+
 def _extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases made one word longer."""
     return mix(hashes * _GOLD + words)
@@ -155,32 +163,27 @@ def _frequent_filter(frequent: DataFrame) -> np.ndarray:
 
 
 class _Counter:
-    """Counts phrases of ``low`` to ``high`` words over the texts of one task."""
+    """Counts phrases of ``low`` (2 or more) to ``high`` words over the texts of one task."""
 
-    def __init__(self, low: int, high: int, known: np.ndarray | None):
+    def __init__(self, low: int, high: int, known: np.ndarray):
         self.low, self.high, self.known = low, high, known
         self.trie, self.ids, self.words = PhraseTrie(), {}, []
 
-    def _number(self, langs: pa.Array, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    def _number(self, words: pa.Array, langs: pa.Array, owner: np.ndarray) -> np.ndarray:
         """An id for each word; the same word of another language has another id."""
-        keep = np.zeros(len(data) + 1, np.int8)
-        keep[starts] = 1
-        keep[ends] -= 1
-        joined = data[np.cumsum(keep[:-1], dtype=np.int8) > 0]
-        found = text_array(joined, np.concatenate([[0], np.cumsum(ends - starts)])).dictionary_encode()
-        langs = langs.dictionary_encode()
-        codes = found.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()[owner]
+        words, langs = words.dictionary_encode(), langs.dictionary_encode()
+        codes = words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + langs.indices.to_numpy()[owner]
         codes, inverse = np.unique(codes, return_inverse=True)
-        words, names = found.dictionary.to_pylist(), langs.dictionary.to_pylist()
-        new = []
-        for code in codes.tolist():
-            key = (names[code % len(names)], words[code // len(names)])
+        values, names = words.dictionary.take(pa.array(codes // len(langs.dictionary))).to_pylist(), langs.dictionary.to_pylist()
+        numbers = []
+        for value, lang in zip(values, (codes % len(names)).tolist()):
+            key = (names[lang], value)
             number = self.ids.get(key)
             if number is None:
                 number = self.ids[key] = len(self.words)
                 self.words.append(key)
-            new.append(number)
-        return np.array(new, np.int64)[inverse]
+            numbers.append(number)
+        return np.array(numbers, np.int64)[inverse]
 
     def add(self, langs: pa.Array, texts: pa.Array) -> None:
         data, offsets = text_bytes(texts)
@@ -188,29 +191,32 @@ class _Counter:
         starts, ends, piece = _split(data, offsets)
         if not len(starts):
             return
-        owner = owners(offsets, starts)
-        ids = self._number(langs, data, starts, ends, owner)
+        # Each phrase needs all its parts of low - 1 words to be frequent.
+        owner, size = owners(offsets, starts), self.low - 1
         last = np.append(np.flatnonzero(np.diff(piece)), len(piece) - 1)
         room = last[np.searchsorted(last, np.arange(len(piece)))] - np.arange(len(piece)) + 1
-        if self.known is not None:
-            # Each phrase needs all its parts of low - 1 words to be frequent.
-            words = _WORDS.spans(_WORDS.values[data], starts, ends)
-            part, size = _hash_texts(langs)[owner], self.low - 1
-            for k in range(size):
-                part = _extend(part, np.append(words[k:], np.zeros(k, np.uint64)))
-            good = _in_filter(self.known, part) & (room >= size)
-            bad = np.append(np.flatnonzero(~good), len(good))
-            run = bad[np.searchsorted(bad, np.arange(len(good)))] - np.arange(len(good))
-            room = np.minimum(room, np.where(run > 0, run + size - 1, 0))
+        words, part = _WORDS.spans(_WORDS.values[data], starts, ends), _hash_texts(langs)[owner]
+        for k in range(size):
+            part = _extend(part, np.append(words[k:], np.zeros(k, np.uint64)))
+        rare = np.append(np.flatnonzero(~_in_filter(self.known, part) | (room < size)), len(part))
+        run = rare[np.searchsorted(rare, np.arange(len(part)))] - np.arange(len(part))
+        room = np.minimum(room, np.where(run > 0, run + size - 1, 0))
+
+        # Only words of such phrases get an id.
+        used = np.flatnonzero(np.maximum.accumulate(np.where(room >= self.low, np.arange(len(room)) + room, 0)) > np.arange(len(room)))
+        if not len(used):
+            return
+        room, ids = room[used], self._number(_word_array(data, starts[used], ends[used]), langs, owner[used])
         codes = ids
-        for length in range(1, self.high + 1):
+        for length in range(2, self.high + 1):
             at = np.flatnonzero(room >= length)
-            if length > 1:
-                _, codes = np.unique(codes, return_inverse=True)
-                longer = np.zeros(len(ids), np.int64)
-                longer[at] = codes[at] << 32 | ids[at + length - 1]
-                codes = longer
-            if length >= self.low and len(at):
+            if not len(at):
+                break
+            _, codes = np.unique(codes, return_inverse=True)
+            longer = np.zeros(len(ids), np.int64)
+            longer[at] = codes[at] << 32 | ids[at + length - 1]
+            codes = longer
+            if length >= self.low:
                 _, first, counts = np.unique(codes[at], return_index=True, return_counts=True)
                 rows = np.ascontiguousarray(ids[at[first][:, None] + np.arange(length)], ">u4")
                 self.trie.add(rows.view(f"V{ID * length}").ravel().tolist(), counts.tolist())
@@ -219,7 +225,7 @@ class _Counter:
         """Subtrees that leave the trie, sorted by language and phrase."""
         rows = []
         for phrase, count in self.trie.take(keep):
-            words = [self.words[k] for k in np.frombuffer(phrase, ">u4").tolist()] if len(phrase) > ID else [self.words[int.from_bytes(phrase)]]
+            words = [self.words[k] for k in struct.unpack(f">{len(phrase) // ID}I", phrase)]
             rows.append((words[0][0], " ".join([w for _, w in words]), count))
         rows.sort()
         if not keep:
@@ -228,7 +234,36 @@ class _Counter:
         return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows) if rows else ((), (), ()), kinds)], ["lang", "phrase", "freq"])
 
 
-def _count(texts: DataFrame, low: int, high: int, known: np.ndarray | None) -> DataFrame:
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Runs of ``lang``, ``phrase`` (one word) and ``freq`` from every task, stored."""
+
+    def merge(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by(["lang", "phrase"]).aggregate([("freq", "sum")]).rename_columns(["lang", "phrase", "freq"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables, size = [], 0
+        for batch in batches:
+            for i, j in slices(batch.column(1)):
+                data, offsets = text_bytes(batch.column(1).slice(i, j - i))
+                data = _LOWER[data]
+                starts, ends, _ = _split(data, offsets)
+                langs = batch.column(0).slice(i, j - i).take(pa.array(owners(offsets, starts)))
+                words = pa.table([langs, _word_array(data, starts, ends), pa.array(np.ones(len(starts), np.int64))], ["lang", "phrase", "freq"])
+                tables.append(merge([words]))
+                size += len(tables[-1])
+                if size > MAX_WORDS:
+                    tables = [merge(tables)]
+                    size = len(tables[0])
+                    if size > MAX_WORDS // 2:
+                        yield from tables.pop().to_batches()
+                        size = 0
+        if tables:
+            yield from merge(tables).to_batches()
+
+    return cut(lambda: texts.mapInArrow(count, "lang string, phrase string, freq bigint"))
+
+
+def _count_phrases(texts: DataFrame, low: int, high: int, known: np.ndarray) -> DataFrame:
     """Sorted runs of ``lang``, ``phrase`` and ``freq`` from every task, stored."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,20 +288,18 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     words of each ``lang``.  A null language counts as ``und``, a null text as empty.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    levels = [(1, 1), (2, 2), (3, longest)]
-    frequent, totals, known = [], None, None
-    for low, high in [(a, min(b, longest)) for a, b in levels if a <= longest]:
-        runs = _count(texts, low, high, known)
-        if totals is None:
-            totals = runs.groupBy("lang").agg(F.sum("freq").alias("n"))
+
+    def frequent(runs: DataFrame) -> DataFrame:
         merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("freq").alias("freq"))
-        level = cut(lambda: merged.where(F.col("freq") >= min_count))
-        frequent.append(level)
-        if high < longest:
-            known = _frequent_filter(level)
-    counts = frequent[0]
-    for level in frequent[1:]:
-        counts = counts.unionByName(level)
+        return cut(lambda: merged.where(F.col("freq") >= min_count))
+
+    words = _count_words(texts)
+    totals = words.groupBy("lang").agg(F.sum("freq").alias("n"))
+    counts = level = frequent(words)
+    for low, high in ((2, 2), (3, longest)):
+        if low <= longest:
+            level = frequent(_count_phrases(texts, low, high, _frequent_filter(level)))
+            counts = counts.unionByName(level)
     return counts.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "freq"), totals
 
 
