@@ -13,12 +13,12 @@ from a bit table of fixed size; it may let a rare phrase through, but never lose
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +36,8 @@ BURST, FULL = 4096, 400_000
 MAX_WORDS = 1_000_000
 #: The bit table takes 8 MB; beyond some ten million frequent phrases it lets more and more rare ones through.
 FILTER_BITS = 1 << 26
+#: The phrases of a first word that makes up more than one in ``HOT`` words are spread over so many branches.
+HOT, BRANCHES = 1000, 64
 ID = 4  # bytes of a word id
 UNKNOWN = "und"
 
@@ -58,35 +60,37 @@ class PhraseTrie:
         self.root, self.burst, self.size = _Node(), burst, 0
 
     def add(self, phrases: list[bytes], counts: list[int]) -> None:
+        """Add counts; phrases in order are fastest, since neighbours then share a table."""
+        node = head = prefix = None
+        table, before = {}, 0
         for phrase, count in zip(phrases, counts):
-            node, head, table, rest = None, b"", self.root, phrase
-            while type(table) is _Node:
-                node, head, rest = table, rest[:ID], rest[ID:]
-                table = node.get(head)
-                if table is None:
-                    table = node[head] = {}
-            before = len(table)
+            if prefix is None or not phrase.startswith(prefix):
+                self._grown(node, head, table, before)
+                table, depth = self.root, 0
+                while type(table) is _Node:
+                    node, head, depth = table, phrase[depth : depth + ID], depth + ID
+                    table = node.setdefault(head, {})
+                # A phrase that ends at a node shares its table with no other.
+                prefix, before = phrase[:depth] if depth <= len(phrase) else None, len(table)
+            rest = phrase[depth:]
             table[rest] = table.get(rest, 0) + count
-            if len(table) > before:
-                self.size += 1
-                if before >= self.burst:
-                    node[head] = self._split(table)
-
-    @staticmethod
-    def _split(table: dict[bytes, int]) -> _Node:
-        node = _Node()
-        for rest, count in table.items():
-            node.setdefault(rest[:ID], {})[rest[ID:]] = count
-        return node
-
-    def take(self, keep: int = 0) -> list[tuple[bytes, int]]:
+        self._grown(node, head, table, before)
+
+    def _grown(self, node: _Node | None, head: bytes | None, table: dict[bytes, int], before: int) -> None:
+        self.size += len(table) - before
+        if len(table) > self.burst:
+            node[head] = parts = _Node()
+            for rest, count in table.items():
+                parts.setdefault(rest[:ID], {})[rest[ID:]] = count
+
+    def take(self, keep: int = 0) -> dict[bytes, int]:
         """Remove the largest subtrees under the root until at most ``keep`` phrases are left."""
         sizes = {head: _size(table) for head, table in self.root.items()}
-        taken = []
+        taken = {}
         for head in sorted(sizes, key=sizes.get, reverse=True):
             if self.size <= keep:
                 break
-            taken += _phrases(self.root.pop(head), head)
+            _gather(self.root.pop(head), head, taken)
             self.size -= sizes[head]
         return taken
 
@@ -95,12 +99,12 @@ def _size(table: dict) -> int:
     return sum(map(_size, table.values())) if type(table) is _Node else len(table)
 
 
-def _phrases(table: dict, prefix: bytes) -> Iterator[tuple[bytes, int]]:
-    for rest, value in table.items():
-        if type(table) is _Node:
-            yield from _phrases(value, prefix + rest)
-        else:
-            yield prefix + rest, value
+def _gather(table: dict, prefix: bytes, taken: dict[bytes, int]) -> None:
+    if type(table) is _Node:
+        for head, part in table.items():
+            _gather(part, prefix + head, taken)
+    else:
+        taken.update(zip([prefix + rest for rest in table], table.values()))
 
 
 def _split(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,8 +169,8 @@ def _frequent_filter(frequent: DataFrame) -> np.ndarray:
 class _Counter:
     """Counts phrases of ``low`` (2 or more) to ``high`` words over the texts of one task."""
 
-    def __init__(self, low: int, high: int, known: np.ndarray):
-        self.low, self.high, self.known = low, high, known
+    def __init__(self, low: int, high: int, known: np.ndarray, hot: set[tuple[str, str]]):
+        self.low, self.high, self.known, self.hot = low, high, known, hot
         self.trie, self.ids, self.words = PhraseTrie(), {}, []
 
     def _number(self, words: pa.Array, langs: pa.Array, owner: np.ndarray) -> np.ndarray:
@@ -221,17 +225,39 @@ class _Counter:
                 rows = np.ascontiguousarray(ids[at[first][:, None] + np.arange(length)], ">u4")
                 self.trie.add(rows.view(f"V{ID * length}").ravel().tolist(), counts.tolist())
 
-    def run(self, keep: int = 0) -> pa.RecordBatch:
-        """Subtrees that leave the trie, sorted by language and phrase."""
-        rows = []
-        for phrase, count in self.trie.take(keep):
-            words = [self.words[k] for k in struct.unpack(f">{len(phrase) // ID}I", phrase)]
-            rows.append((words[0][0], " ".join([w for _, w in words]), count))
-        rows.sort()
+    def run(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
+        """Subtrees that leave the trie, as sorted runs: a row holds the phrases of one prefix and branch."""
+        sizes = {}
+        for phrase, count in self.trie.take(keep).items():
+            phrases, counts = sizes.setdefault(len(phrase) // ID, ([], []))
+            phrases.append(phrase)
+            counts.append(count)
+        table = pa.table([pa.array(x, pa.string()) for x in (zip(*self.words) if self.words else ((), ()))], ["lang", "word"])
+        rank = np.argsort(pc.sort_indices(table, [("lang", "ascending"), ("word", "ascending")]).to_numpy())
+        langs, words = (table[c].combine_chunks() for c in ("lang", "word"))
+        hot = np.array([key in self.hot for key in self.words], bool)
+        branches = np.where(hot, BRANCHES, 1).astype(np.uint64)
+        hashes = _hash_texts(words)
+        for size, (phrases, counts) in sizes.items():
+            ids = np.frombuffer(b"".join(phrases), ">u4").reshape(-1, size).astype(np.int64)
+            branch = (hashes[ids[:, 1]] % branches[ids[:, 0]]).astype(np.int32)
+            order = np.lexsort([*rank[ids[:, :0:-1]].T, branch, rank[ids[:, 0]]])
+            ids, branch = ids[order], branch[order]
+            first = np.flatnonzero((np.diff(ids[:, 0], prepend=-1) != 0) | (np.diff(branch, prepend=-1) != 0))
+            offsets = pa.array(np.append(first, len(ids)), pa.int32())
+            rest = pc.binary_join_element_wise(*(words.take(pa.array(ids[:, k])) for k in range(1, size)), " ")
+            yield pa.RecordBatch.from_arrays(
+                [
+                    langs.take(pa.array(ids[first, 0])),
+                    words.take(pa.array(ids[first, 0])),
+                    pa.array(branch[first]),
+                    pc.binary_join(pa.ListArray.from_arrays(offsets, rest), "\n"),
+                    pa.ListArray.from_arrays(offsets, pa.array(np.array(counts)[order])),
+                ],
+                ["lang", "prefix", "branch", "rest", "freq"],
+            )
         if not keep:
             self.ids, self.words = {}, []
-        kinds = (pa.string(), pa.string(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows) if rows else ((), (), ()), kinds)], ["lang", "phrase", "freq"])
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -263,21 +289,24 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return cut(lambda: texts.mapInArrow(count, "lang string, phrase string, freq bigint"))
 
 
-def _count_phrases(texts: DataFrame, low: int, high: int, known: np.ndarray) -> DataFrame:
-    """Sorted runs of ``lang``, ``phrase`` and ``freq`` from every task, stored."""
+def _count_phrases(texts: DataFrame, low: int, high: int, known: np.ndarray, hot: set[tuple[str, str]]) -> DataFrame:
+    """The runs of all tasks, merged per prefix: ``lang``, ``phrase`` and ``freq``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = _Counter(low, high, known)
+        counter = _Counter(low, high, known, hot)
         for batch in batches:
             for i, j in slices(batch.column(1)):
                 counter.add(batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i))
                 if len(counter.words) > MAX_WORDS:
-                    yield counter.run()
+                    yield from counter.run()
                 elif counter.trie.size > FULL:
-                    yield counter.run(FULL // 2)
-        yield counter.run()
+                    yield from counter.run(FULL // 2)
+        yield from counter.run()
 
-    return cut(lambda: texts.mapInArrow(count, "lang string, phrase string, freq bigint"))
+    runs = texts.mapInArrow(count, "lang string, prefix string, branch int, rest string, freq array<bigint>").repartition("lang", "prefix", "branch")
+    phrases = runs.select("lang", "prefix", "branch", F.inline(F.arrays_zip(F.split("rest", "\n").alias("rest"), "freq")))
+    merged = phrases.groupBy("lang", "prefix", "branch", "rest").agg(F.sum("freq").alias("freq"))
+    return merged.select("lang", F.concat_ws(" ", "prefix", "rest").alias("phrase"), "freq")
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -289,16 +318,15 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
 
-    def frequent(runs: DataFrame) -> DataFrame:
-        merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("freq").alias("freq"))
-        return cut(lambda: merged.where(F.col("freq") >= min_count))
-
+    frequent = lambda counted: cut(lambda: counted.where(F.col("freq") >= min_count))
     words = _count_words(texts)
     totals = words.groupBy("lang").agg(F.sum("freq").alias("n"))
-    counts = level = frequent(words)
+    counts = level = frequent(words.groupBy("lang", "phrase").agg(F.sum("freq").alias("freq")))
+    n = totals.agg(F.sum("n")).first()[0] or 0
+    hot = {(r.lang, r.phrase) for r in counts.where(F.col("freq") * HOT > n).select("lang", "phrase").collect()}
     for low, high in ((2, 2), (3, longest)):
         if low <= longest:
-            level = frequent(_count_phrases(texts, low, high, _frequent_filter(level)))
+            level = frequent(_count_phrases(texts, low, high, _frequent_filter(level), hot))
             counts = counts.unionByName(level)
     return counts.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), "freq"), totals
 

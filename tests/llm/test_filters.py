@@ -111,9 +111,9 @@ def test_trie_bursts_and_gives_up_whole_subtrees():
         trie.add(phrases[k : k + 100], [1] * 100)
         if trie.size > 150:
             taken = trie.take(keep=100)
-            assert trie.size <= 100 and not {p[:4] for p, _ in taken} & set(trie.root)
-            got.update(dict(taken))
-    got.update(dict(trie.take()))
+            assert trie.size <= 100 and not {p[:4] for p in taken} & set(trie.root)
+            got.update(taken)
+    got.update(trie.take())
     assert got == Counter(phrases) and trie.size == 0
 
 
