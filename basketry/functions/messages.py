@@ -45,3 +45,31 @@ def bad_message_reason(value: str | Column) -> Column:
         .when(F.size(parsed) == 0, F.lit("empty"))
         .when(first.isNull() | first.getField("ProductCode").isNull(), F.lit("no_items"))
     )
+
+
+def receipt(value: str | Column) -> Column:
+    """The receipt of a message: the first element of a JSON array, or a bare object; null if there is none.
+
+    Elements are read one by one, so an odd one after the receipt does no harm, but text after the
+    end of the JSON makes the message invalid.
+    """
+    text = _col(value)
+    whole = _single_json(text)
+    first = F.when(F.ltrim(text).startswith("{"), F.get(whole, 0)).otherwise(F.get(F.from_json(F.get(whole, 0), "array<string>"), 0))
+    return F.from_json(first, schemas.MESSAGE_ELEMENT)
+
+
+def _single_json(text: Column) -> Column:
+    """The text in an array of its own if it is one JSON value, else null."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(parsed) == 1, parsed)
+
+
+def bad_receipt_reason(value: str | Column) -> Column:
+    """Why a message holds no receipt: 'unparsable', 'no_transaction', 'no_items', or null if it does."""
+    found = receipt(value)
+    return (
+        F.when(_single_json(_col(value)).isNull(), F.lit("unparsable"))
+        .when(found.getField("TransactionID").isNull(), F.lit("no_transaction"))
+        .when(found.getField("ProductCode").isNull(), F.lit("no_items"))
+    )

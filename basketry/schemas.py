@@ -104,4 +104,5 @@ TABLES = {
     "messages": MESSAGES,
     "late_lines": LATE_LINES,
     "rule_docs": RULE_DOCS,
+    "receipt_topic": MESSAGES,
 }

@@ -45,6 +45,10 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
+def receipt_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "receipt_topic")
+
+
 def order_brand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with the brand of their part: ``(transaction_id, brand)``.
 
