@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import item_set
+from basketry.operators.components import connected_components
 from basketry.operators.items import basket_total
+from basketry.operators.steps import cut
 
 ORDERED = "ordered_items"
 
@@ -110,3 +112,16 @@ def pair_lift_table(
         (n_ab / F.col("n_b")).alias("confidence_ba"),
         (n_ab * n.cast("double") / (F.col("n_a").cast("double") * F.col("n_b").cast("double"))).alias("lift"),
     )
+
+
+def product_groups(pairs: DataFrame, min_confidence: float = 0.1) -> DataFrame:
+    """Products joined by chains of pairs that predict each other: ``item``, ``group_id`` and ``group_size``.
+
+    ``pairs`` is a ``pair_lift_table``.  Two products are linked when both confidences reach
+    ``min_confidence``, so one that is in very many baskets doesn't link everything.  A group is named
+    for its smallest product; products without a link are in none.
+    """
+    linked = pairs.where((F.col("confidence_ab") >= min_confidence) & (F.col("confidence_ba") >= min_confidence))
+    found = cut(lambda: connected_components(linked.select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))))
+    sizes = found.groupBy("component").agg(F.count("*").alias("group_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("item"), F.col("component").alias("group_id"), "group_size")

@@ -3,10 +3,11 @@
 A rule applies to a basket when all its antecedent items are in the basket.
 Rules are first folded into one row per distinct antecedent holding all its
 consequents.  Each antecedent is keyed on its two rarest items (its only item
-when it has one), and each basket probes with every single item and every
-pair of its items, so a basket meets only antecedents whose two rarest items
-it holds.  Keying on one item is not selective enough: with 50,000
-antecedents, a common item is the rarest member of thousands of them.
+when it has one).  A basket's items are joined to the partners with which they
+form such a key, so a basket meets only antecedents whose two rarest items it
+holds, and never lists its own pairs.  Keying on one item is not selective
+enough: with 50,000 antecedents, a common item is the rarest member of
+thousands of them.
 
 The probe join goes through ``lookup_join``: a broadcast when the antecedent
 table is small, a salted shuffle otherwise, so a hot key cannot overload a
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import is_subset, item_set
@@ -27,14 +28,19 @@ from basketry.session import scratch_path
 
 
 def antecedent_groups(rules: DataFrame, item_freq: DataFrame | None = None) -> DataFrame:
-    """One row per distinct antecedent: (antecedent, key, consequents).
+    """One row per distinct antecedent: (antecedent, key, consequents), and ``scores`` if rules have a confidence.
 
     ``key`` holds the antecedent's two rarest items by ``item_freq`` (item,
-    freq), ascending; without counts, its two smallest items.
+    freq), the rarest first; without counts, its two smallest items.
+    ``scores`` holds (item, score), the best confidence of each consequent item.
     """
-    groups = rules.groupBy("antecedent").agg(
-        F.array_distinct(F.flatten(F.collect_list("consequent"))).alias("consequents")
-    )
+    if "confidence" in rules.columns:
+        items = rules.select("antecedent", F.explode("consequent").alias("item"), "confidence")
+        items = items.groupBy("antecedent", "item").agg(F.max("confidence").alias("score"))
+        groups = items.groupBy("antecedent").agg(F.collect_list(F.struct("item", "score")).alias("scores"))
+        groups = groups.withColumn("consequents", F.col("scores.item"))
+    else:
+        groups = rules.groupBy("antecedent").agg(F.array_distinct(F.flatten(F.collect_list("consequent"))).alias("consequents"))
     if item_freq is None:
         return groups.withColumn("key", F.slice(F.array_sort("antecedent"), 1, 2))
     members = groups.select("antecedent", F.explode("antecedent").alias("item"))
@@ -42,18 +48,22 @@ def antecedent_groups(rules: DataFrame, item_freq: DataFrame | None = None) -> D
     rarest = counted.groupBy("antecedent").agg(
         F.slice(F.array_sort(F.collect_list(F.struct("freq", "item"))), 1, 2).alias("_r")
     )
-    keys = rarest.select("antecedent", F.array_sort(F.transform("_r", lambda s: s.getField("item"))).alias("key"))
+    keys = rarest.select("antecedent", F.col("_r.item").alias("key"))
     return groups.join(keys, "antecedent")
 
 
-def probe_keys(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every single item and every pair of items of each basket set ``_set``."""
-    exploded = sets.select(*keys, "_set", F.posexplode("_set").alias("_p", "_a"))
-    singles = exploded.select(*keys, "_set", F.array("_a").alias("key"))
-    pairs = exploded.select(
-        *keys, "_set", "_a", F.explode(F.slice("_set", F.col("_p") + 2, F.size("_set"))).alias("_b")
-    ).select(*keys, "_set", F.array("_a", "_b").alias("key"))
-    return singles.unionByName(pairs)
+def applicable_groups(sets: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every basket set ``_set`` with each antecedent group that it holds whole."""
+    lead = F.get("key", 0)
+    partners = groups.where("size(key) > 0").groupBy(lead.alias("_lead")).agg(
+        F.collect_set(F.get("key", 1)).alias("_partners"), F.bool_or(F.size("key") == 1).alias("_alone")
+    )
+    leads = sets.select(*keys, "_set", F.explode("_set").alias("_lead"))
+    met = lookup_join(leads, partners, ["_lead"], salt_by=keys)
+    pairs = F.transform(F.array_intersect("_partners", "_set"), lambda partner: F.array("_lead", partner))
+    alone = F.when(F.col("_alone"), F.array(F.array("_lead"))).otherwise(F.array().cast("array<array<bigint>>"))
+    probes = met.select(*keys, "_set", F.explode(F.concat(alone, pairs)).alias("key"))
+    return lookup_join(probes, groups, ["key"], salt_by=keys).where(is_subset("antecedent", "_set"))
 
 
 def recommend_with_groups(
@@ -68,9 +78,8 @@ def recommend_with_groups(
     keys = list(key_cols)
     carried = [c for c in keep_cols if c not in keys]
     base = baskets.select(*keys, *carried, item_set(items).alias("_set"))
-    probes = probe_keys(base.select(*keys, "_set"), keys)
-    candidates = lookup_join(probes, groups.select("key", "antecedent", "consequents"), ["key"], salt_by=keys)
-    hits = candidates.where(is_subset("antecedent", "_set")).select(*keys, F.col("consequents").alias("_c"))
+    hits = applicable_groups(base.select(*keys, "_set"), groups.select("key", "antecedent", "consequents"), keys)
+    hits = hits.select(*keys, F.col("consequents").alias("_c"))
     everything = base.select(*keys, *carried, "_set", F.lit(None).cast("array<bigint>").alias("_c")).unionByName(
         hits.select(
             *keys,
@@ -110,3 +119,29 @@ def recommend(
     path = scratch_path(spark, "antecedent-groups")
     antecedent_groups(rules.select("antecedent", "consequent"), item_freq).write.parquet(path)
     return recommend_with_groups(baskets, spark.read.parquet(path), key_cols, items, out, keep_cols)
+
+
+def recommend_ranked(
+    baskets: DataFrame,
+    rules: DataFrame,
+    k: int = 5,
+    key_cols: Sequence[str] = ("doc_id",),
+    items: str = "product_codes",
+    item_freq: DataFrame | None = None,
+    keep_cols: Sequence[str] = (),
+) -> DataFrame:
+    """The ``k`` best suggestions of each basket row: (``rank`` from 1, ``item``, ``score``).
+
+    A score is the best confidence of the applicable rules that suggest the item; ties go to the
+    smaller item.  Baskets without a suggestion give no row.  See ``recommend`` for the other
+    parameters; ``key_cols`` and ``keep_cols`` come first in the result.
+    """
+    spark, keys = baskets.sparkSession, list(key_cols)
+    path = scratch_path(spark, "scored-groups")
+    antecedent_groups(rules.select("antecedent", "consequent", "confidence"), item_freq).write.parquet(path)
+    carried = [*keys, *keep_cols]
+    hits = applicable_groups(baskets.select(*carried, item_set(items).alias("_set")), spark.read.parquet(path), carried)
+    offered = hits.select(*carried, "_set", F.explode("scores").alias("_s")).where(~F.array_contains("_set", F.col("_s.item")))
+    scored = offered.groupBy(*carried, F.col("_s.item").alias("item")).agg(F.max("_s.score").alias("score"))
+    order = Window.partitionBy(*keys).orderBy(F.desc("score"), "item")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(*carried, "rank", "item", "score")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.arrays import mask_subset, proper_subset_masks
+from basketry.operators.steps import cut
 
 # Splitting an itemset of k items makes 2^k - 2 rules; larger itemsets are
 # refused instead of silently truncated.
@@ -66,6 +67,46 @@ def single_consequent_rules(
     )
 
 
+def _fraction(part: str, whole: str) -> Column:
+    """A value of part / whole (1 at most) that orders and compares like the exact fraction.
+
+    Two different fractions of counts below 10^17 differ within the 36 decimals that it holds.
+    """
+    scaled = lambda x: F.col(x).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    rest = (scaled(part) % F.col(whole).cast("decimal(19,0)")).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    divided = lambda x: F.call_function("div", x, F.col(whole).cast("decimal(19,0)"))
+    return F.struct(divided(scaled(part)).alias("first"), divided(rest).alias("then"))
+
+
+def nonredundant_rules(itemsets: DataFrame, n: Column | int, min_confidence: float) -> DataFrame:
+    """The rules of ``single_consequent_rules`` that no simpler rule covers.
+
+    A rule is covered by one with the same consequent, some of its antecedent's items and at least its
+    confidence.  Instead of comparing rules with each other, the best confidence that any part of an
+    antecedent reaches is carried upward one item at a time, over all itemsets.  A part below
+    ``min_confidence`` can't cover a rule above it, so all parts may take part.
+    """
+    freq = lambda name, count: itemsets.select(F.col("items").alias(name), F.col("freq").alias(count))
+    split = itemsets.where(F.size("items") >= 2).select(F.col("freq").alias("_fx"), "items", F.explode("items").alias("item"))
+    split = split.select(F.array_remove("items", F.col("item")).alias("antecedent"), "item", "_fx").join(freq("antecedent", "_fa"), "antecedent")
+    known = cut(lambda: split.select("antecedent", "item", _fraction("_fx", "_fa").alias("own")))
+    longest = known.agg(F.max(F.size("antecedent"))).first()[0] or 0
+    best = known.where(F.size("antecedent") == 1).withColumnRenamed("own", "best")
+    covered = None
+    for size in range(2, longest + 1):
+        rules = known.where(F.size("antecedent") == size)
+        parts = rules.select("antecedent", "item", "own", F.explode("antecedent").alias("_out"))
+        parts = parts.withColumn("_part", F.array_remove("antecedent", F.col("_out")))
+        below = best.select(F.col("antecedent").alias("_part"), "item", "best")
+        inner = parts.join(below, ["_part", "item"]).groupBy("antecedent", "item", "own").agg(F.max("best").alias("inner"))
+        level = cut(lambda: inner.select("antecedent", "item", (F.col("inner") >= F.col("own")).alias("covered"), F.greatest("inner", "own").alias("best")))
+        best = level.drop("covered")
+        more = level.where("covered").select("antecedent", F.array("item").alias("consequent"))
+        covered = more if covered is None else covered.unionByName(more)
+    rules = single_consequent_rules(itemsets, n, min_confidence)
+    return rules if covered is None else rules.join(covered, ["antecedent", "consequent"], "left_anti")
+
+
 def all_split_rules(
     itemsets: DataFrame,
     min_confidence: float = 0.1,

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import baskets as B
+from basketry.operators.catalog import product_catalog_clean
 from basketry.operators.itemsets import fpgrowth_itemsets, levelwise_itemsets, mining_baskets
-from basketry.operators.recommend import recommend
+from basketry.operators.joins import lookup_join
+from basketry.operators.recommend import recommend, recommend_ranked
 from basketry.operators.rule_maintenance import dedup_rules, upsert_rules
 from basketry.operators.rules import all_split_rules as split_rules
+from basketry.operators.rules import nonredundant_rules as simplest_rules
 from basketry.operators.rules import preview_rules as preview
 from basketry.operators.rules import single_consequent_rules
 from basketry.operators.sketches import basket_size_quantiles
@@ -66,6 +69,14 @@ def library_association_rules(
     return written
 
 
+def nonredundant_rules(
+    spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, min_confidence: float = LIBRARY_CONFIDENCE
+) -> DataFrame:
+    """The library job's rules without those that a simpler rule of at least their confidence covers."""
+    sets = _sets(spark, data_dir)
+    return simplest_rules(fpgrowth_itemsets(sets, min_support), sets.select(F.count(F.lit(1))).scalar(), min_confidence)
+
+
 def library_basket_predictions(
     spark: SparkSession, data_dir: str, min_support: float = LIBRARY_SUPPORT, min_confidence: float = LIBRARY_CONFIDENCE
 ) -> DataFrame:
@@ -185,6 +196,14 @@ def recommend_from_stored_rules(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def ranked_basket_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` best suggestions of the stored rules for every stored basket, with product names."""
+    docs = tables.basket_docs(spark, data_dir)
+    best = recommend_ranked(docs, dedup_rules(tables.rule_docs(spark, data_dir)), k, keep_cols=("transaction_id",), item_freq=item_occurrences(docs))
+    names = product_catalog_clean(tables.products(spark, data_dir)).select(F.col("product_code").alias("item"), "product_name")
+    return lookup_join(best, names, ["item"], "left", salt_by=["doc_id"]).select("doc_id", "transaction_id", "rank", "item", "product_name", "score")
+
+
 def rule_store_dedup(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """The rule store without rerun copies, written as the new store."""
     cleaned = dedup_rules(tables.rule_docs(spark, data_dir))

@@ -8,7 +8,7 @@ from basketry.operators import baskets as B
 from basketry.operators import items as I
 from basketry.operators import pairs as P
 from basketry.plans.items import ordered_baskets_cte
-from basketry.plans.common import PAIR_CONFIDENCE, PAIR_SUPPORT
+from basketry.plans.common import PAIR_CONFIDENCE, PAIR_SUPPORT, TREE_CONFIDENCE
 from basketry.session import scratch_path
 from basketry.sources import rule_store, tables
 
@@ -67,6 +67,11 @@ def pair_rules_standard(
     return _pair_rules(tables.basket_docs(spark, data_dir), min_support, min_count, min_confidence, "antecedent")
 
 
+def product_groups(spark: SparkSession, data_dir: str, min_pair: int | None = None, min_confidence: float = TREE_CONFIDENCE) -> DataFrame:
+    """Groups of products bought together, directly or through others."""
+    return P.product_groups(P.pair_lift_table(tables.basket_docs(spark, data_dir), min_pair), min_confidence)
+
+
 def pair_lift_table(spark: SparkSession, data_dir: str, min_pair: int | None = None) -> DataFrame:
     """Co-occurrence, confidences and lift of frequently co-bought pairs."""
     return P.pair_lift_table(tables.basket_docs(spark, data_dir), min_pair)
