@@ -59,3 +59,27 @@ def drop_resent(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
     )
     judged = own.unionByName(reference).withColumn("_first", F.min("msg_offset").over(window))
     return judged.where(F.col("_own") & (F.col("_first") >= F.col("msg_offset"))).select(*cols)
+
+
+def offset_gaps(messages: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Runs of offsets that a partition lacks between two that it has, with the times around each.
+
+    Returns ``kafka_partition``, ``first_missing``, ``last_missing``, ``n_missing``, ``ts_before`` and
+    ``ts_after``.  Rows with the same offset count as one message, with the latest of their times.
+    Offsets are compared in blocks of ``block`` and then from block to block, so a partition with
+    most of the messages is spread over many tasks.
+    """
+    seen = messages.groupBy("kafka_partition", F.floor(F.col("msg_offset") / block).alias("block"), "msg_offset").agg(F.max("ts").alias("ts"))
+    seen = seen.select("kafka_partition", "block", F.struct(F.col("msg_offset").alias("at"), "ts").alias("next"))
+    inside = seen.withColumn("last", F.lag("next").over(Window.partitionBy("kafka_partition", "block").orderBy("next")))
+    ends = seen.groupBy("kafka_partition", "block").agg(F.min("next").alias("next"), F.max("next").alias("end"))
+    between = ends.withColumn("last", F.lag("end").over(Window.partitionBy("kafka_partition").orderBy("block")))
+    steps = inside.select("kafka_partition", "last", "next").unionByName(between.select("kafka_partition", "last", "next"))
+    return steps.where(F.col("next.at") - F.col("last.at") > 1).select(
+        "kafka_partition",
+        (F.col("last.at") + 1).alias("first_missing"),
+        (F.col("next.at") - 1).alias("last_missing"),
+        (F.col("next.at") - F.col("last.at") - 1).alias("n_missing"),
+        F.col("last.ts").alias("ts_before"),
+        F.col("next.ts").alias("ts_after"),
+    )

@@ -16,7 +16,8 @@ from basketry import schemas
 from basketry.operators.items import item_occurrences
 from basketry.operators.itemsets import levelwise_itemsets
 from basketry.operators.recommend import antecedent_groups
-from basketry.operators.lateness import late_messages
+from basketry.operators.lateness import late_messages, offset_gaps
+from basketry.operators.rule_maintenance import dedup_rules
 from basketry.operators.rules import single_consequent_rules
 from basketry.plans.common import LIBRARY_CONFIDENCE, LIBRARY_SUPPORT
 from basketry.plans.library import library_rules
@@ -25,6 +26,7 @@ from basketry.operators.itemsets import mining_baskets
 from basketry.session import scratch_path
 from basketry.sources import tables
 from basketry.streaming import jobs as J
+from basketry.streaming.rule_drift import read_rule_drift, save_rules, start_rule_drift
 from basketry.streaming.source import read_message_stream, read_table_stream
 
 BOUNDED = J.BOUNDED_TRIGGER
@@ -54,6 +56,20 @@ def stream_item_window_counts(spark: SparkSession, data_dir: str, trigger: dict
     return J.read_sliding_counts(spark, f"{work}/panes")
 
 
+def stream_rule_drift_per_hour(spark: SparkSession, data_dir: str, min_confidence: float = LIBRARY_CONFIDENCE) -> DataFrame:
+    """Confidence of every stored rule in every hour of the stream, to see when a rule stops holding."""
+    work = scratch_path(spark, "rule-drift")
+    rules = dedup_rules(tables.rule_docs(spark, data_dir)).select("antecedent", "consequent", "confidence")
+    save_rules(rules, f"{work}/rules", item_occurrences(tables.basket_docs(spark, data_dir)))
+    _run(start_rule_drift(_messages(spark, data_dir), f"{work}/rules", f"{work}/counts", f"{work}/checkpoint", BOUNDED))
+    return read_rule_drift(spark, f"{work}/counts", min_confidence)
+
+
+def topic_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offsets that the receipt topic's partitions lack and when they went missing."""
+    return offset_gaps(tables.receipt_topic(spark, data_dir))
+
+
 def stream_top_five(spark: SparkSession, data_dir: str, trigger: dict | None = None, work_path: str | None = None) -> DataFrame:
     """The five most bought items of every sliding window, as emitted batch by batch."""
     work = work_path or scratch_path(spark, "top-five")
@@ -237,6 +253,15 @@ FROM baskets GROUP BY 1, 2
 
 STREAM_ITEM_WINDOW_COUNTS_SQL = f"WITH {_WINDOW_COUNTS_CTE} SELECT * FROM window_counts"
 
+TOPIC_GAP_REPORT_SQL = """
+WITH seen AS (SELECT kafka_partition, msg_offset AS o, max(ts) AS ts FROM receipt_topic GROUP BY 1, 2),
+steps AS (
+  SELECT kafka_partition, o, ts, lag(o) OVER w AS before, lag(ts) OVER w AS ts_before
+  FROM seen WINDOW w AS (PARTITION BY kafka_partition ORDER BY o))
+SELECT kafka_partition, before + 1 AS first_missing, o - 1 AS last_missing, o - before - 1 AS n_missing, ts_before, ts AS ts_after
+FROM steps WHERE o - before > 1
+"""
+
 STREAM_TOP_FIVE_SQL = f"""
 WITH {_WINDOW_COUNTS_CTE}
 SELECT * FROM (

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "store_lines", "products", "basket_docs", "messages", "late_lines", "rule_docs", "lineitem", "part",
+    "store_lines", "products", "basket_docs", "messages", "late_lines", "rule_docs", "receipt_topic", "lineitem", "part",
 ]
 
 
