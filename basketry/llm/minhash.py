@@ -4,8 +4,9 @@ Documents with the same set of shingles form a class, and one of them stands for
 each of many universal hash functions a document keeps its smallest shingle hash.  Documents
 that share a whole band of these minima are candidates.  Candidates with like signatures are
 compared on their full sets.  In a band's bucket documents are first compared with one hub
-only; after that, only documents that no chain of links joins yet meet each other, so a
-group of copies needs few comparisons, and no link between two groups is missed.
+only, so a group of copies needs few comparisons.  Buckets that still hold documents which no
+chain of links joins are then compared whole, in blocks: a task gets two blocks of documents,
+counts the shingles that each pair shares and returns one link at most for each document.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 #: Signatures of sets at the threshold agree in fewer minima than this margin allows but for a probability of 1e-8.
 MARGIN = 0.2
-#: Times that buckets are compared with a hub before all remaining pairs are.
+#: Times that buckets are compared with a hub before the remaining ones are compared whole.
 HUB_ROUNDS = 2
+#: Documents in a block, about, and shingles that are counted at once.
+BLOCK, WIDTH = 256, 8192
 _WORDS, _SHINGLES = Hasher(11), Hasher(12)
 _RNG = np.random.default_rng(13)
 _FACTORS = _RNG.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,6 +116,34 @@ def _similar(percent: int):
     return similar
 
 
+def _block_links(percent: int):
+    """A function that links the similar documents of a group: each to the first one that a chain of links reaches."""
+
+    def links(table: pa.Table) -> pa.Table:
+        n, ids = len(table), table["id"].combine_chunks()
+        hashes, owner = _shingles(table["text"].combine_chunks())
+        sizes = np.bincount(owner, minlength=n)
+        _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        codes = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[codes]  # a shingle of one document is never shared
+        order = np.argsort(codes, kind="stable")
+        codes, owner = codes[order], owner[order]
+        common = np.zeros((n, n), np.float32)
+        for start in range(0, int(codes[-1]) + 1 if len(codes) else 0, WIDTH):
+            part = slice(*np.searchsorted(codes, [start, start + WIDTH]))
+            held = np.zeros((n, WIDTH), np.float32)
+            held[owner[part], codes[part] - start] = 1
+            common += held @ held.T
+        common = common.astype(np.int64)
+        linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) | np.eye(n, dtype=bool)
+        first, last = np.arange(n), None
+        while not np.array_equal(first, last):
+            first, last = np.where(linked, first, n).min(1), first
+        moved = np.flatnonzero(first != np.arange(n))
+        return pa.table([ids.take(pa.array(moved)), ids.take(pa.array(first[moved]))], ["a", "b"])
+
+    return links
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` of their 5-word shingles.
 
@@ -150,16 +181,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     for turn in range(HUB_ROUNDS + 1):
         # Buckets whose documents are in one component already have nothing more to tell.
         open_bands = grouped.groupBy("band").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("hub")
-        ).where("least < most").select(F.col("band").alias("of_band"), F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
+            F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("hub")
+        ).where("least < most").select(F.col("band").alias("of_band"), F.ceil(F.col("size") / BLOCK).alias("blocks"), F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
         rest = grouped.join(open_bands, F.col("band") == F.col("of_band"))
         if turn < HUB_ROUNDS:
             pairs = rest.where("component != hub_component").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
+            found = confirmed(pairs.distinct())
         else:
-            left = rest.select("band", F.col("id").alias("a"), F.col("component").alias("component_a"))
-            right = rest.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
-            pairs = left.join(right, "band").where("a < b and component_a != component_b").select("a", "b")
-        found = confirmed(pairs.distinct())
+            # Every two blocks of a bucket meet in one group, so each document is sent once for each block.
+            own = F.pmod(F.xxhash64("id"), "blocks")
+            dealt = rest.select("band", "id", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+            dealt = dealt.select("id", "band", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
+            texts = dealt.join(sides.select("id", "text"), "id")
+            found = cut(lambda: texts.groupBy("band", "left", "right").applyInArrow(_block_links(percent), f"a {key}, b {key}"))
         links = found if links is None else links.union(found)
         components = connected_components(links)
         grouped = buckets.join(components, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("component"))

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.llm import minhash
 from basketry.llm.bpe import encode_documents
 from basketry.llm.chat import conversation_digests
 from basketry.llm.language import document_languages, fit_language_model, language
@@ -69,7 +70,10 @@ def test_copied_bytes_go(docs):
         assert got[i] == (sum(gone), len(re.findall(b"\1+", gone)), bytes(b for b, g in zip(data, gone) if not g))
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+@pytest.mark.parametrize("hubs, block", [(2, 256), (0, 256), (0, 2)])
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch, hubs, block):
+    monkeypatch.setattr(minhash, "HUB_ROUNDS", hubs)
+    monkeypatch.setattr(minhash, "BLOCK", block)
     sets = []
     for text in texts():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -84,6 +88,32 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {i: (len(s), g, g == i) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_near_copies_that_differ_from_each_other(spark):
+    # Made-up edits: each copy is near the original, but no two copies are near each other.
+    words = [f"w{k}" for k in range(204)]
+    edit = lambda *places: " ".join("other" if k in places else w for k, w in enumerate(words))
+    rows = [(k, edit(10 + 5 * k, 190 - 7 * k)) for k in range(1, 13)] + [(50, edit())]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(200)} for i, t in rows}
+    near = lambda a, b, p: 100 * len(sets[a] & sets[b]) >= p * len(sets[a] | sets[b])
+    assert all(near(i, 50, 90) for i, _ in rows) and not any(near(a, b, 90) for a in range(1, 13) for b in range(1, a))
+    assert {r.component_id for r in near_duplicates(frame, 90).collect()} == {1}
+    assert {r.component_id for r in near_duplicates(frame.where("doc_id < 50"), 90).collect()} == set(range(1, 13))
+
+
+def test_long_words_that_mirror_each_other_stay_apart(spark):
+    # Made-up words whose polynomial hashes are equal modulo any power of two.
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    mirrored, rest = word.translate(str.maketrans("ab", "ba")), " ".join(f"w{k}" for k in range(19))
+    frame = spark.createDataFrame([(1, f"{word} {rest}"), (2, f"{mirrored} {rest}"), (3, word), (4, mirrored)], "doc_id long, text string")
+    assert {r.n_removed for r in remove_repeats(frame).collect()} == {0}
+    assert {r.component_id for r in near_duplicates(frame.where("doc_id > 2")).collect()} == {3, 4}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert all(r.decoded == r.text for r in encode_documents(frame.coalesce(1), path).collect())
+
+
 def test_training_data_has_no_documents_that_share_four_fifths(spark):
     words = [f"w{k}" for k in range(104)]
     edit = lambda *places: " ".join("other" if k in places else w for k, w in enumerate(words))
