@@ -1,10 +1,11 @@
 """Byte-pair encoding that encodes text shared across documents once.
 
-Texts are cut where a window over their own bytes says so, so equal passages give equal
-chunks wherever they stand: in general a word with the white space before it.  A worker
-encodes each chunk it meets once and copies the ids from then on.  A rolling hash picks
-joins of chunks at which both sides are encoded together; where that disagrees with the
-ids on hand, the whole text is encoded anew, so the result doesn't depend on the cuts.
+A rolling hash over the bytes before a place decides whether a text is cut there, so passages
+that documents share give the same chunks wherever they stand.  A worker encodes each chunk it
+meets once and copies the ids from then on.  A cut may fall inside a word, so every join is
+repaired: the text around it is encoded again, from the last place before the cut at which the ids
+can't depend on what follows, to the first such place after it.  The ids so equal those of the
+whole text; chunks without such a place become part of the join.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.arrays import Hasher, ranges, slices, text_bytes
+from basketry.llm.arrays import Hasher, slices, text_bytes
 
-#: One join in so many is encoded again across the cut.
-JOINS_PER_CHECK = 256
-#: Chunks that a worker keeps before it starts anew; this bounds memory, not what is encoded.
-MAX_CHUNKS = 1_000_000
-WINDOW = 16
-_ROLLING, _CHUNKS = Hasher(17), Hasher(18)
+#: Bytes of a chunk on average, and bytes that the rolling hash covers.
+CHUNK, WINDOW = 1024, 16
+#: Memory for chunks, words and their ids that a worker fills before it starts anew, and what an entry takes beside them.
+KEPT_BYTES, ENTRY_BYTES = 32 << 20, 200
+_ROLLING = Hasher(17)
 _WHITE = b" \t\n\v\f\r"
 
 
@@ -47,7 +47,7 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
+        self.known, self.kept = {}, 0
         added, as_byte = self.tokenizer.get_added_tokens_decoder(), _byte_of_character()
         self.token_bytes = [
             added[i].content.encode() if i in added else bytes(as_byte[c] for c in self.tokenizer.id_to_token(i) or "")
@@ -59,74 +59,69 @@ class ChunkEncoder:
         """The ids of each text, encoded as a whole."""
         return [np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def forget(self) -> None:
-        self.keys, self.slots = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.pool, self.ends = np.zeros(1 << 20, np.int32), np.zeros(1 << 18, np.int64)
-
-    def _learn(self, chunks: list[bytes]) -> np.ndarray:
-        """Encode new chunks and return their slots; those that start with white space and end safely go many to a call."""
-        alike = [k for k, c in enumerate(chunks) if c[0] in _WHITE and 32 < c[-1] < 127]
-        rest = sorted(set(range(len(chunks))) - set(alike))
-        groups = [[chunks[k] for k in alike[i : i + 1000]] for i in range(0, len(alike), 1000)]
-        ids, sizes = [], []
-        for group, got in zip(groups, self.ids([b"".join(g).decode() for g in groups])):
-            found = np.searchsorted(np.cumsum(self.sizes[got]), np.cumsum([len(c) for c in group]), "right")
-            ids.append(got)
-            sizes.append(np.diff(found, prepend=0))
-        single = self.ids([chunks[k].decode() for k in rest])
-        ids, sizes = np.concatenate([*ids, *single, []]), np.concatenate([*sizes, [len(x) for x in single]]).astype(np.int64)
-        n = len(self.slots)
-        begin, end = int(self.ends[n]), int(self.ends[n]) + len(ids)
-        while end > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
-        while n + len(chunks) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.pool[begin:end] = ids
-        self.ends[n + 1 : n + 1 + len(chunks)] = begin + np.cumsum(sizes)
-        slots = np.empty(len(chunks), np.int64)
-        slots[[*alike, *rest]] = np.arange(n, n + len(chunks))
-        return slots
-
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the offset of each text's first id."""
-        if len(self.slots) > MAX_CHUNKS:
-            self.forget()
-        raw, (at, checked) = data.tobytes(), word_ends(data, offsets)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[at] = cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        if len(cuts) < 2:
-            return np.empty(0, np.int32), np.zeros(len(offsets), np.int64)
-        hashes, index, inverse = np.unique(_CHUNKS.spans(_CHUNKS.values[data], cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        at_key = np.searchsorted(self.keys, hashes)
-        new = np.append(self.keys, np.uint64(0))[at_key] != hashes
-        new |= at_key == len(self.keys)
-        learned = self._learn([raw[cuts[i] : cuts[i + 1]] for i in index[new].tolist()])
-        self.keys, self.slots = np.insert(self.keys, at_key[new], hashes[new]), np.insert(self.slots, at_key[new], learned)
-        slot = self.slots[np.searchsorted(self.keys, hashes)][inverse]
-        begins, sizes = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
-        ids = self.pool[ranges(begins, sizes)]
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        first = starts[np.searchsorted(cuts, offsets)]
-
-        joins = np.searchsorted(cuts, at[checked])
-        whole = self.ids([raw[cuts[j - 1] : cuts[j + 1]].decode() for j in joins.tolist()])
-        odd = {int(np.searchsorted(offsets, cuts[j], "right")) - 1 for j, w in zip(joins, whole) if not np.array_equal(w, ids[starts[j - 1] : starts[j + 1]])}
-        if odd:
-            texts = [ids[i:j] for i, j in pairwise(first.tolist())]
-            for k in odd:
-                texts[k] = self.ids([raw[offsets[k] : offsets[k + 1]].decode()])[0]
-            ids, first = np.concatenate(texts), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        return ids, first
+        raw, places = data.tobytes(), _ordered(len(data), word_ends(data, offsets), offsets)
+        cuts = _ordered(len(data), chunk_cuts(data, offsets), offsets)
+        # The ids between the first and the last place of a chunk are its own; the rest belongs to a join.
+        after = places[np.minimum(np.searchsorted(places, cuts), len(places) - 1)]
+        before = places[np.searchsorted(places, cuts, "right") - 1]
+        bounds = _ordered(len(data), after, before)
+        parts = [raw[i:j] for i, j in pairwise(bounds.tolist())]
+        if self.kept > KEPT_BYTES:
+            self.known, self.kept = {}, 0
+        new = {part: k for k, part in enumerate(parts) if part not in self.known}
+        if new:
+            # Within a new part, words that stood elsewhere aren't encoded again either.
+            steps = np.searchsorted(places, bounds)
+            words = [[raw[i:j] for i, j in pairwise(places[steps[k] : steps[k + 1] + 1].tolist())] for k in new.values()]
+            self._keep(list({word for part in words for word in part if word not in self.known}))
+            for part, own in zip(new, words):
+                if len(own) > 1:
+                    self.known[part] = b"".join([self.known[word] for word in own])
+                    self.kept += len(part) + len(self.known[part]) + ENTRY_BYTES
+        found = [self.known[part] for part in parts]
+        starts = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in found], dtype=np.int64)])
+        return np.frombuffer(b"".join(found), np.int32), starts[np.searchsorted(bounds, offsets)]
+
+    def _keep(self, words: list[bytes]) -> None:
+        """Encode words; those that start with white space and end in visible ASCII can't affect each other, so many go in one text."""
+        alike = [w for w in words if w[0] in _WHITE and 32 < w[-1] < 127]
+        single = [w for w in words if not (w[0] in _WHITE and 32 < w[-1] < 127)]
+        groups = [alike[i : i + 1000] for i in range(0, len(alike), 1000)]
+        for group, ids in zip(groups, self.ids([b"".join(group).decode() for group in groups])):
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w) for w in group]), "right") * 4
+            raw = ids.tobytes()
+            self.known.update(zip(group, [raw[i:j] for i, j in pairwise([0, *ends.tolist()])]))
+        self.known.update(zip(single, [ids.tobytes() for ids in self.ids([w.decode() for w in single])]))
+        self.kept += sum(map(len, words)) + ENTRY_BYTES * len(words)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def word_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions before white space at which texts may be cut, and which of them to check.
+def _ordered(size: int, *places: np.ndarray) -> np.ndarray:
+    """All the given places from 0 to ``size``, once and in order."""
+    marks = np.zeros(size + 1, bool)
+    for at in places:
+        marks[at] = True
+    return np.flatnonzero(marks)
+
+
+def chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places inside texts, between characters, at which the hash of the bytes before them says to cut."""
+    if len(data) <= WINDOW:
+        return np.empty(0, np.int64)
+    hashes = _ROLLING.rolling(_ROLLING.values[data], WINDOW)[:-1]
+    at = np.flatnonzero(hashes % np.uint64(CHUNK) == 0) + WINDOW
+    at = at[(data[at] & 0xC0) != 0x80]
+    return at[at - offsets[np.searchsorted(offsets, at, "right") - 1] >= WINDOW]
+
+
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places before white space at which the ids on one side don't depend on the other side.
 
-    The character before a cut is visible ASCII or a letter of U+00C0 to U+07FF or U+4000
+    The character before such a place is visible ASCII or a letter of U+00C0 to U+07FF or U+4000
     to U+DFFF, since white space outside ASCII would join with the space that follows it.
     """
     white = (data == 32) | ((data >= 9) & (data <= 13))
@@ -137,9 +132,7 @@ def word_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     safe |= tail & (two >= 0x80) & (two < 0xC0) & (three >= 0xE4) & (three < 0xEE)
     inside = np.ones(len(data) + 1, bool)
     inside[offsets] = False
-    at = at[safe & inside[at]]
-    rolling = _ROLLING.spans(_ROLLING.values[data], np.maximum(at - WINDOW, 0), at)
-    return at, rolling % np.uint64(JOINS_PER_CHECK) == 0
+    return at[safe & inside[at]]
 
 
 @functools.lru_cache(2)
@@ -154,7 +147,7 @@ def bpe_encode(text: Column, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         own = encoder(path)
-        parts = [own.encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column, 2 << 20)]
+        parts = [own.encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column)]
         sizes = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
         return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts]), pa.int32()))
 

@@ -5,10 +5,12 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import minhash
+from basketry.llm import bpe, minhash
+from basketry.llm.arrays import text_bytes
 from basketry.llm.bpe import encode_documents
 from basketry.llm.chat import conversation_digests
 from basketry.llm.language import document_languages, fit_language_model, language
@@ -139,6 +141,23 @@ def test_tokens_equal_the_tokenizer(docs):
         assert r.decoded == (r.text or "")
 
 
+def test_tokens_of_texts_cut_anywhere_equal_the_tokenizer(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    whole, own = tokenizers.Tokenizer.from_file(path), bpe.ChunkEncoder(path)
+    monkeypatch.setattr(bpe, "CHUNK", 5)
+    monkeypatch.setattr(bpe, "KEPT_BYTES", 20_000)
+    rng = random.Random(1)
+    alphabets = ["abc  \n", "ab本語é ", "本語文字", "a'st1 2!\t\r ", "x\u00a0\u3000\u2028 b", "né à\u0301 ", "<|endoftext|> a", "🙂👍🏽 a"]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(0, 300))) for _ in range(1500)]
+    texts += ["hello <|endoftext|> there  <|endoftext|>\n", "", "本" * 5000, "  " * 700, " we'll  they're\t'd " * 40]
+    for i in range(0, len(texts), 100):
+        part = texts[i : i + 100]
+        ids, first = own.encode(*text_bytes(pa.array(part)))
+        for k, text in enumerate(part):
+            assert ids[first[k] : first[k + 1]].tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_personal_data_is_found_and_replaced(spark):
     # All personal data here is made up.
     text = "write to a.b@mail.example or +44 20 7946 0958 now; 10.0.0.255 and 10.0.0.256; card 4111 1111 1111 1111, not 4111 1111 1111 1112; a@b"
