@@ -1,5 +1,6 @@
 """Item statistics and basket operators on small hand-made inputs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -50,13 +51,14 @@ def test_ranks_break_ties_by_item(spark):
 
 
 def test_order_baskets_by_header(spark):
-    # Rank order 5, 7, 2, 1; the basket [2, 9, 7, 5] becomes [5, 7, 2]; [2] is dropped.
-    header = spark.createDataFrame([(5, 40, 0), (7, 30, 1), (2, 20, 2), (1, 10, 3)], "item long, freq long, rank int")
-    docs = spark.createDataFrame([("a", 1, [2, 9, 7, 5]), ("b", 2, [2]), ("c", 3, None)], schemas.BASKET_DOCS)
-    rows = B.order_baskets(docs, header).collect()
-    assert [(r.doc_id, r.ordered_items) for r in rows] == [("a", [5, 7, 2])]
+    # Items 31 and 8 are equally frequent; 400 is in no header; repeats, nulls and copied documents occur.
+    header = spark.createDataFrame([(31, 6, 1), (8, 6, 0), (77, 2, 2)], "item long, freq long, rank int")
+    baskets = [[77, None, 31, 77, 400], [31, 8], [31, 8], [400, 77, 77], [], None]
+    docs = spark.createDataFrame([(f"d{k}", k // 2, codes) for k, codes in enumerate(baskets)], schemas.BASKET_DOCS)
+    ordered = {r.doc_id: r.ordered_items for r in B.order_baskets(docs, header).collect()}
+    assert ordered == {"d0": [31, 77], "d1": [8, 31], "d2": [8, 31]}
     kept = sorted((r.doc_id, r.item) for r in B.keep_frequent_items(docs, header).collect())
-    assert kept == [("a", 2), ("a", 5), ("a", 7), ("b", 2)]
+    assert kept == [("d0", 31), ("d0", 77), ("d0", 77), ("d1", 8), ("d1", 31), ("d2", 8), ("d2", 31), ("d3", 77), ("d3", 77)]
 
 
 def sales_lines(spark):
@@ -96,6 +98,9 @@ def test_find_and_sample(spark):
     assert first == again and len(first) == 2
 
 
-def test_with_constant(spark):
-    df = spark.createDataFrame([("jose", 1), ("li", 2)], "name string, age long")
-    assert [r.life_goal for r in B.with_constant(df, "life_goal", "escape!").collect()] == ["escape!", "escape!"]
+@pytest.mark.parametrize("value", ["escape!", 7, 0.5, None])
+def test_with_constant(spark, value):
+    rows = [(1, None), (1, None), (None, [2, None])]
+    made = B.with_constant(spark.createDataFrame(rows, "transaction_id long, product_codes array<long>"), "life_goal", value)
+    assert made.columns == ["transaction_id", "product_codes", "life_goal"]
+    assert sorted(map(tuple, made.collect()), key=str) == sorted(((*r, value) for r in rows), key=str)
