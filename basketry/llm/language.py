@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from basketry.llm.arrays import Hasher, mix, owners, ranges, slices, split_words, text_bytes
 
 UNKNOWN = "und"
-#: Documents of each language that the model is fitted on, the shortest texts above MIN_CHARS first if most are longer than MAX_CHARS.
+#: Documents of each language that the model is fitted on: first those of MIN_CHARS to MAX_CHARS, then longer, then shorter ones.
 SAMPLE_PER_LANGUAGE = 400
 MIN_CHARS, MAX_CHARS = 40, 4000
 FEATURES = 1 << 17
@@ -102,10 +102,12 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_PER_LANGUAGE, e
     are learned from text that switches.  Rows with null text or language are left out;
     without any other row the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.length("text") > MAX_CHARS, F.xxhash64("text"))
+    size = F.length("text")
+    rank = F.when(size.between(MIN_CHARS, MAX_CHARS), 0).when(size > MAX_CHARS, 1).otherwise(2)
+    order = Window.partitionBy("lang").orderBy(rank, F.xxhash64("text"))
     rows = (
         labelled.select("text", "lang")
-        .where((F.length("text") >= MIN_CHARS) & F.col("lang").isNotNull())
+        .where((F.length("text") > 0) & F.col("lang").isNotNull())
         .withColumn("n", F.row_number().over(order))
         .where(F.col("n") <= sample)
         .collect()

@@ -212,6 +212,18 @@ def test_language_of_held_out_documents(spark):
     assert {tuple(r.x) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_languages_are_learned_from_short_texts_alone(spark):
+    # Made-up texts of a few words each.
+    rng = random.Random(7)
+    words = {"en": "the house and their other thing with that".split(), "de": "das haus und ihre andere sache mit dieser".split()}
+    rows = [(i, " ".join(rng.sample(words[lang], 3)), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    found = document_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    right = {i: lang for i, _, lang in rows}
+    assert sum(r.lang_pred == right[r.doc_id] for r in found) > 190
+    few = document_languages(spark.createDataFrame([(1, "a b", "en"), (3, "ß", "de"), (4, " ", "de")], "doc_id long, text string, lang string"))
+    assert len(few.collect()) == 3
+
+
 def test_conversations_survive_formatting(spark):
     # Made-up turns that hold control strings, escaped ones, nulls and ties.
     rows = [
