@@ -9,7 +9,7 @@ borders of batches, restarts and messages read twice so change nothing.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,10 +22,10 @@ STORE = "transaction_id bigint, product_codes array<bigint>, ts timestamp, kafka
 DEAD_LETTERS = "kafka_partition int, msg_offset bigint, ts timestamp, value string, reason string"
 
 
-def newest_versions(receipts: DataFrame) -> DataFrame:
-    """The newest version of each transaction."""
+def newest_versions(receipts: DataFrame, *more: Column) -> DataFrame:
+    """The newest version of each transaction; ``more`` are aggregates over all its versions."""
     newest = F.max_by(F.struct("product_codes", *VERSION), F.struct(*VERSION)).alias("newest")
-    return receipts.groupBy("transaction_id").agg(newest).select("transaction_id", "newest.*")
+    return receipts.groupBy("transaction_id").agg(newest, *more).select("*", "newest.*").drop("newest")
 
 
 def receipts_of(messages: DataFrame) -> DataFrame:
