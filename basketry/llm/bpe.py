@@ -141,15 +141,24 @@ def encoder(path: str) -> ChunkEncoder:
     return ChunkEncoder(path)
 
 
+def _encoded(column: pa.Array, path: str) -> pa.ListArray:
+    parts = [encoder(path).encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column)]
+    sizes = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
+    ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in parts)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _decoded(column: pa.ListArray, path: str) -> pa.Array:
+    own, offsets, ids = encoder(path), column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+    return pa.array([own.decode(ids[i:j]) for i, j in pairwise(offsets.tolist())], pa.string())
+
+
 def bpe_encode(text: Column, path: str) -> Column:
     """Token ids of a text as ``array<int>``; null counts as empty.  ``path`` names a byte-level vocabulary file."""
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        own = encoder(path)
-        parts = [own.encode(*text_bytes(column.slice(i, j - i))) for i, j in slices(column)]
-        sizes = np.concatenate([[0], *(np.diff(first) for _, first in parts)])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate([ids for ids, _ in parts]), pa.int32()))
+        return _encoded(column, path)
 
     return encode(text)
 
@@ -159,19 +168,32 @@ def bpe_decode(tokens: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        own = encoder(path)
-        offsets, ids = column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
-        return pa.array([own.decode(ids[i:j]) for i, j in pairwise(offsets.tolist())], pa.string())
+        return _decoded(column, path)
 
     return decode(tokens)
 
 
+def bpe_round_trip(text: Column, path: str) -> Column:
+    """``struct<tokens, decoded>``: the token ids of a text and the text that they decode to.
+
+    Decoding the column of ``bpe_encode`` in the same query would make Spark encode every text twice.
+    """
+
+    @F.arrow_udf("struct<tokens:array<int>,decoded:string>")
+    def round_trip(column: pa.Array) -> pa.Array:
+        tokens = _encoded(column, path)
+        return pa.StructArray.from_arrays([tokens, _decoded(tokens, path)], ["tokens", "decoded"])
+
+    return round_trip(text)
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """Add ``tokens`` and ``decoded`` to documents, replacing columns of these names.
 
     Null and empty texts get no tokens and an empty decoded text.
     """
-    return docs.withColumn("tokens", bpe_encode(F.col("text"), path)).withColumn("decoded", bpe_decode(F.col("tokens"), path))
+    both = bpe_round_trip(F.col("text"), path)
+    return docs.withColumns({"tokens": both["tokens"], "decoded": both["decoded"]})
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:

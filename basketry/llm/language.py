@@ -198,7 +198,8 @@ def language(text: Column, model: LanguageModel) -> Column:
         best, score = (np.concatenate(x) for x in zip(*parts))
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
 
-    return label(text)
+    # Otherwise a filter on the result makes Spark label every text once for the filter and once more for the result.
+    return label.asNondeterministic()(text)
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

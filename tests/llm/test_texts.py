@@ -141,6 +141,21 @@ def test_tokens_equal_the_tokenizer(docs):
         assert r.decoded == (r.text or "")
 
 
+def test_encoding_and_decoding_alone_equal_the_round_trip(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    both = bpe.bpe_round_trip(F.col("text"), path)
+    encoded = docs.select(both["tokens"].alias("a"), both["decoded"].alias("b"), bpe.bpe_encode(F.col("text"), path).alias("c"))
+    rows = encoded.select("*", bpe.bpe_decode(F.col("c"), path).alias("d")).collect()
+    assert rows and all(r.a == r.c and r.b == r.d for r in rows)
+
+
+def test_every_text_is_labelled_once_even_behind_a_filter(spark):
+    docs = spark.createDataFrame([(1, "the red house", "en"), (2, "das rote Haus", "de")], "doc_id long, text string, lang string")
+    model = fit_language_model(docs)
+    found = docs.select("doc_id", language(F.col("text"), model).alias("found")).where("found.score > 0.5").select("doc_id", "found.lang_pred")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_tokens_of_texts_cut_anywhere_equal_the_tokenizer(monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
