@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.bpe import bpe_decode, bpe_encode
+from basketry.llm.bpe import encode_documents
 from basketry.llm.jobs import vocabulary_path
 from basketry.llm.language import UNKNOWN, fit_language_model, language
 from basketry.llm.minhash import near_duplicates
@@ -55,9 +55,8 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode every document; ``exact`` says that its tokens decode to its text."""
-    path = vocabulary_path()
-    encoded = docs.withColumn("tokens", bpe_encode(F.col("text"), path))
-    exact = bpe_decode(F.col("tokens"), path) == F.coalesce("text", F.lit(""))
+    encoded = encode_documents(docs, vocabulary_path())
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "lang", "source", "tokens", exact.alias("exact"))
 
 
