@@ -160,3 +160,13 @@ def test_stream_upsert_independent_of_batches(spark):
     assert got == want
     batches = spark.read.parquet(f"{folder}/work/changes").select("batch_id").distinct().count()
     assert batches == 3
+
+
+def test_counts_of_a_stream_are_kept_on_disk(spark):
+    folder = tempfile.mkdtemp()
+    messages = spark.createDataFrame([(0, 0, None, '[{"TransactionID": 1, "ProductCode": [1, 2]}]', T0)], schemas.MESSAGES)
+    messages.write.parquet(f"{folder}/topic")
+    query = J.start_hourly_pair_counts(read_message_stream(spark, f"{folder}/topic"), f"{folder}/sink", f"{folder}/checkpoint", trigger=J.BOUNDED_TRIGGER)
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.recentProgress[0]["stateOperators"][0]["customMetrics"])
+    assert [(r.item_a, r.item_b, r.freq) for r in J.read_hourly_pair_counts(spark, f"{folder}/sink", 1).collect()] == [(1, 2, 1)]
