@@ -1,4 +1,4 @@
-"""Event-time windows for basket streams; every function works on batch and streaming frames.
+"""Event-time windows for basket streams; functions work on batch and streaming frames, sliding windows on batch frames.
 
 Sliding windows are built from panes.  A 600-second window sliding by 10
 seconds is the sum of 60 ten-second panes, so the stream keeps one counter
@@ -39,26 +39,31 @@ def sliding_from_panes(panes: DataFrame, length_seconds: int = 600, slide_second
 
     Panes must be ``slide_seconds`` long and aligned; a pane starting at p
     belongs to the windows starting at p, p - slide, ..., p - length + slide.
+    An item's count changes only where a pane enters or leaves the window, so
+    these changes are summed in order and windows are listed last.  Sums start
+    anew in every block of windows, so a common item spreads over many tasks.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
-    per_window = length_seconds // slide_seconds
-    back = F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("_j")
-    starts = panes.select("pane_start", "item", "freq", back).select(
-        F.timestamp_seconds(F.unix_seconds("pane_start") - F.col("_j") * slide_seconds).alias("window_start"),
+    block = 6 * length_seconds
+    pane = F.unix_seconds("pane_start")
+    first, end = pane - length_seconds + slide_seconds, pane + slide_seconds
+    blocks = F.explode(F.sequence(F.floor(first / block), F.floor(pane / block))).alias("_block")
+    parts = panes.select("item", F.col("freq").cast("long").alias("freq"), first.alias("_first"), end.alias("_end"), blocks)
+    enters = F.struct(F.greatest("_first", F.col("_block") * block).alias("at"), F.col("freq").alias("by"))
+    leaves = F.struct(F.least("_end", (F.col("_block") + 1) * block).alias("at"), (-F.col("freq")).alias("by"))
+    changes = parts.select("item", "_block", F.inline(F.array(enters, leaves)))
+    order = Window.partitionBy("_block", "item").orderBy("at")
+    counts = changes.select(
+        "item", "at", F.sum("by").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("freq"), F.lead("at").over(order).alias("_until")
+    ).where("freq > 0 and _until > at")
+    starts = F.explode(F.sequence("at", F.col("_until") - slide_seconds, F.lit(slide_seconds).cast("long"))).alias("_start")
+    return counts.select("item", "freq", starts).select(
+        F.timestamp_seconds("_start").alias("window_start"),
+        F.timestamp_seconds(F.col("_start") + length_seconds).alias("window_end"),
         "item",
         "freq",
     )
-    return (
-        starts.groupBy("window_start", "item")
-        .agg(F.sum("freq").cast("long").alias("freq"))
-        .select(
-            "window_start",
-            F.timestamp_seconds(F.unix_seconds("window_start") + length_seconds).alias("window_end"),
-            "item",
-            "freq",
-        )
-    )
 
 
 def sliding_item_counts(baskets: DataFrame, length_seconds: int = 600, slide_seconds: int = 10) -> DataFrame:

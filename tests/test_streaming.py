@@ -10,7 +10,7 @@ from basketry import schemas
 from basketry.operators.messages import basket_rows, encode_messages
 from basketry.streaming import jobs as J
 from basketry.streaming.source import read_message_stream
-from basketry.streaming.windows import interval_counts, sliding_item_counts, top_k_per_window
+from basketry.streaming.windows import interval_counts, sliding_from_panes, sliding_item_counts, top_k_per_window
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -162,6 +162,21 @@ def test_stream_upsert_independent_of_batches(spark):
     assert batches == 3
 
 
+def test_windows_are_listed_after_the_last_shuffle(spark):
+    # Listed before it, every pane count would be shuffled once for each of its sixty windows.
+    rows = [(T0 + dt.timedelta(seconds=s), item, n) for s, item, n in [(0, 1, 2), (10, 1, 1), (3590, 1, 4), (3600, 1, 3), (7190, 2, 1)]]
+    counts = sliding_from_panes(spark.createDataFrame(rows, "pane_start timestamp, item bigint, freq long"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
+    expected = {}
+    for pane, item, n in rows:
+        for start in range(secs(pane) - 590, secs(pane) + 10, 10):
+            expected[start, item] = expected.get((start, item), 0) + n
+    found = counts.collect()
+    assert {(secs(r.window_start), r.item): r.freq for r in found} == expected and len(found) == len(expected)
+    assert all(secs(r.window_end) - secs(r.window_start) == 600 for r in found)
+
+
 def test_counts_of_a_stream_are_kept_on_disk(spark):
     folder = tempfile.mkdtemp()
     messages = spark.createDataFrame([(0, 0, None, '[{"TransactionID": 1, "ProductCode": [1, 2]}]', T0)], schemas.MESSAGES)
