@@ -72,7 +72,16 @@ def sliding_item_counts(baskets: DataFrame, length_seconds: int = 600, slide_sec
 
 
 def top_k_per_window(counts: DataFrame, k: int = 5) -> DataFrame:
-    """The k most frequent items of each window, ties by item, ranked from 1."""
+    """The k most frequent items of each window, ties by item, ranked from 1.
+
+    Few items of a window come near its first k.  How many items have each count tells the
+    least count among the first k, and only items that reach it are ranked.
+    """
+    levels = counts.groupBy("window_start", "freq").agg(F.count("*").alias("_n"))
+    above = Window.partitionBy("window_start").orderBy(F.desc("freq"))
+    reached = levels.withColumn("_before", F.sum("_n").over(above) - F.col("_n")).where(F.col("_before") < k)
+    least = reached.groupBy(F.col("window_start").alias("_window")).agg(F.min("freq").alias("_least"))
+    counts = counts.join(F.broadcast(least), F.col("window_start") == F.col("_window")).where("freq >= _least")
     order = Window.partitionBy("window_start").orderBy(F.col("freq").desc(), F.col("item").asc())
     ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("window_start", "window_end", "rank", "item", "freq")
