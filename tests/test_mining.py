@@ -135,3 +135,16 @@ def test_miners_equal_brute_force(spark, baskets, min_count):
     if support <= 1.0:
         fp = {tuple(r.items): r.freq for r in fpgrowth_itemsets(sets, support).collect()}
         assert fp == expected
+
+
+def test_fpgrowth_takes_more_tasks_for_more_sets(spark, monkeypatch):
+    from basketry.operators import itemsets
+
+    asked = []
+    fit = itemsets.FPGrowth
+    monkeypatch.setattr(itemsets, "FPGrowth", lambda **how: asked.append(how["numPartitions"]) or fit(**how))
+    monkeypatch.setattr(itemsets, "NODES_PER_TASK", 10, raising=False)
+    sets = spark.createDataFrame([([1, 2, 3],)] * 100 + [([],), ([4],)], "items array<int>")  # at most 601 tree nodes
+    found = itemsets.fpgrowth_itemsets(sets, 0.5)
+    assert asked == [61]
+    assert {tuple(items): n for items, n in found.collect()} == {s: 100 for s in [(1,), (2,), (3,), (1, 2), (1, 3), (2, 3), (1, 2, 3)]}
