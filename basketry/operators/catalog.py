@@ -79,15 +79,21 @@ def sales_item_counts(lines: DataFrame) -> DataFrame:
 
 
 def repeated_item_lines(lines: DataFrame) -> DataFrame:
-    """Products on two or more lines of one receipt: lines, distinct line numbers and exact copies."""
-    whole_row = F.struct("line_no", "product_name", "brand")
+    """Products on two or more lines of one receipt: lines, distinct line numbers and exact copies.
+
+    Lines are shuffled once, by receipt and product; copies, line numbers and products are then
+    counted one after the other within the partitions.
+    """
+    pair = ["transaction_id", "product_code"]
+    sold = lines.where(F.col("product_code").isNotNull()).repartition(*pair)
+    rows = sold.groupBy(*pair, "line_no", "product_name", "brand").agg(F.count("*").alias("_n"))
+    numbers = rows.groupBy(*pair, "line_no").agg(F.sum("_n").alias("_n"), F.count("*").alias("_rows"))
     return (
-        lines.where(F.col("product_code").isNotNull())
-        .groupBy("transaction_id", "product_code")
+        numbers.groupBy(*pair)
         .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct("line_no").alias("n_line_numbers"),
-            F.count_distinct(whole_row).alias("_distinct_rows"),
+            F.sum("_n").alias("n_lines"),
+            F.count("line_no").alias("n_line_numbers"),
+            F.sum("_rows").alias("_distinct_rows"),
         )
         .where(F.col("n_lines") >= 2)
         .select(

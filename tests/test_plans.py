@@ -56,3 +56,8 @@ def test_item_support_reads_only_the_lists(spark):
     plan = plan_text(items.item_support(spark, data_dir("sf0.001")))
     schemas = set(re.findall(r"ReadSchema: (struct<[^\n]*>)", plan))
     assert schemas <= {"struct<product_codes:array<bigint>>", "struct<>"}
+
+
+def test_repeated_lines_are_shuffled_once_and_never_copied(spark):
+    plan = catalog.repeated_item_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Expand " not in plan
