@@ -1,5 +1,6 @@
 """Pair, tree, itemset and rule operators on the five-basket example, plus brute-force checks."""
 
+import random
 from itertools import combinations
 
 from hypothesis import given, settings
@@ -148,3 +149,19 @@ def test_fpgrowth_takes_more_tasks_for_more_sets(spark, monkeypatch):
     found = itemsets.fpgrowth_itemsets(sets, 0.5)
     assert asked == [61]
     assert {tuple(items): n for items, n in found.collect()} == {s: 100 for s in [(1,), (2,), (3,), (1, 2), (1, 3), (2, 3), (1, 2, 3)]}
+
+
+def test_large_inputs_are_mined_without_trees_of_baskets(spark, monkeypatch):
+    from basketry.operators import itemsets
+
+    def no_trees(**how):
+        raise AssertionError("the largest tree would not fit")
+
+    monkeypatch.setattr(itemsets, "FPGrowth", no_trees)
+    monkeypatch.setattr(itemsets, "TREE_NODES", 50, raising=False)
+    rng = random.Random(5)
+    sets = [rng.sample(["é", "b", "B", "a a", "z", "\U0001f34e", "k"], rng.choice([0, 1, 2, 4, 5, 7])) for _ in range(200)]
+    found = itemsets.fpgrowth_itemsets(spark.createDataFrame([(x,) for x in sets], "items array<string>"), 39.5 / len(sets))
+    rows = found.collect()
+    assert {tuple(r.items): r.freq for r in rows} == brute_force(sets, 40) and max(len(r.items) for r in rows) > 3
+    assert len(rows) == len(brute_force(sets, 40))
