@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.itemsets import fpgrowth_itemsets
-from basketry.operators.steps import cut
 from basketry.operators.succession import with_next
 
 #: Marks that keep a brand of this order and the same brand of the next order apart, in this order.
@@ -21,13 +20,14 @@ def next_order_rules(orders: DataFrame, min_support: float, min_confidence: floa
     """Rules from any set of brands in an order to one brand in the customer's next order.
 
     ``orders`` has unique ``order_id``, ``customer``, ``ordered`` and the distinct ``brands`` of each
-    order.  Every order that has a successor is a case, mined as one set of marked brands.
+    order.  Every order that has a successor is a case, mined as one set of marked brands, of which an
+    itemset holds one of the next order at most.
     """
     cases = with_next(orders, "customer", ["ordered", "order_id"], ["brands"]).where("next is not null")
-    sets = cut(lambda: cases.select(F.concat(_marked("brands", NOW), _marked("next.brands", NEXT)).alias("items")))
+    sets = cases.select(F.concat(_marked("brands", NOW), _marked("next.brands", NEXT)).alias("items"))
     n = sets.select(F.count("*")).scalar()
     n_next = F.size(F.filter("items", lambda x: x.startswith(NEXT)))
-    found = fpgrowth_itemsets(sets, min_support).select("*", F.element_at("items", -1).alias("last"), n_next.alias("n_next"))
+    found = fpgrowth_itemsets(sets, min_support, single=lambda item: item.startswith(NEXT)).select("*", F.element_at("items", -1).alias("last"), n_next.alias("n_next"))
     held = found.where("n_next = 0").select(F.col("items").alias("bought"), F.col("freq").alias("n_antecedent"))
     follows = found.where("n_next = 1 and size(items) = 1").select("last", F.col("freq").alias("n_consequent"))
     both = found.where("n_next = 1 and size(items) > 1").select(F.expr("slice(items, 1, size(items) - 1)").alias("bought"), "last", F.col("freq").alias("n_both"))

@@ -165,3 +165,23 @@ def test_large_inputs_are_mined_without_trees_of_baskets(spark, monkeypatch):
     rows = found.collect()
     assert {tuple(r.items): r.freq for r in rows} == brute_force(sets, 40) and max(len(r.items) for r in rows) > 3
     assert len(rows) == len(brute_force(sets, 40))
+
+
+def test_pairs_of_many_items_are_counted_in_parts(spark, monkeypatch):
+    from basketry.operators import candidates, itemsets
+
+    monkeypatch.setattr(itemsets, "TREE_NODES", 50)
+    rng = random.Random(8)
+    sets = [rng.sample(range(9), rng.choice([0, 1, 3, 6])) for _ in range(150)]
+    batch = candidates.pa.record_batch({"ids": candidates._lists(candidates.np.array([0, 1, 2, 0, 2]), candidates.np.array([3, 2]))})
+    want = {(0, 1): 1, (0, 2): 2, (1, 2): 1}
+    for at_once, held in ((1_000_000, 4_000_000), (2, 2)):  # as one table, and gathered in small parts
+        monkeypatch.setattr(candidates, "PAIRS_AT_ONCE", at_once)
+        monkeypatch.setattr(candidates, "PAIRS_HELD", held)
+        got = {}
+        for part in candidates._pair_counter(3, 3)(iter([batch])):
+            for r in part.to_pylist():
+                got[r["a"], r["b"]] = got.get((r["a"], r["b"]), 0) + r["freq"]
+        assert got == want
+    found = itemsets.fpgrowth_itemsets(spark.createDataFrame([(x,) for x in sets], "items array<long>"), 9.5 / len(sets)).collect()
+    assert {tuple(r.items): r.freq for r in found} == brute_force(sets, 10)

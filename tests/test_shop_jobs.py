@@ -28,6 +28,19 @@ def test_places_and_successors_with_one_very_common_group(spark):
     assert got == {a: b[1] if b and b[0] == a[0] else None for a, b in zip(ordered, [*ordered[1:], None])}
 
 
+def test_itemsets_hold_one_brand_of_the_next_order_at_most(spark, monkeypatch):
+    from basketry.operators import itemsets
+
+    rows = [(["0a", "0b", "1a", "1b"],)] * 30 + [(["0a", "1b"],)] * 5
+    sets = spark.createDataFrame(rows, "items array<string>")
+    want = {("0a",): 35, ("0b",): 30, ("1a",): 30, ("1b",): 35, ("0a", "0b"): 30, ("0a", "1a"): 30, ("0a", "1b"): 35,
+            ("0b", "1a"): 30, ("0b", "1b"): 30, ("0a", "0b", "1a"): 30, ("0a", "0b", "1b"): 30}
+    for most in (itemsets.TREE_NODES, 10):  # with prefix trees, and counted
+        monkeypatch.setattr(itemsets, "TREE_NODES", most)
+        found = itemsets.fpgrowth_itemsets(sets, 0.5, single=lambda item: item.startswith("1")).collect()
+        assert {tuple(r.items): r.freq for r in found} == want and len(found) == len(want)
+
+
 def plain_stock_outs(receipts, least):
     """``receipts``: (time, transaction, codes), in order."""
     held = defaultdict(list)
