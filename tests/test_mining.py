@@ -173,7 +173,7 @@ def test_pairs_of_many_items_are_counted_in_parts(spark, monkeypatch):
     monkeypatch.setattr(itemsets, "TREE_NODES", 50)
     rng = random.Random(8)
     sets = [rng.sample(range(9), rng.choice([0, 1, 3, 6])) for _ in range(150)]
-    batch = candidates.pa.record_batch({"ids": candidates._lists(candidates.np.array([0, 1, 2, 0, 2]), candidates.np.array([3, 2]))})
+    batch = candidates.pa.record_batch({"ids": candidates.lists(candidates.np.array([0, 1, 2, 0, 2]), candidates.np.array([3, 2]))})
     want = {(0, 1): 1, (0, 2): 2, (1, 2): 1}
     for at_once, held in ((1_000_000, 4_000_000), (2, 2)):  # as one table, and gathered in small parts
         monkeypatch.setattr(candidates, "PAIRS_AT_ONCE", at_once)
@@ -185,3 +185,18 @@ def test_pairs_of_many_items_are_counted_in_parts(spark, monkeypatch):
         assert got == want
     found = itemsets.fpgrowth_itemsets(spark.createDataFrame([(x,) for x in sets], "items array<long>"), 9.5 / len(sets)).collect()
     assert {tuple(r.items): r.freq for r in found} == brute_force(sets, 10)
+
+
+def test_suggestions_by_sent_rules_equal_the_join_and_plain_python(spark, monkeypatch):
+    from basketry.operators import recommend as R
+
+    rng = random.Random(4)
+    rules = [(rng.sample(range(12), rng.choice([1, 1, 2, 3])), rng.sample(range(15), rng.choice([1, 2]))) for _ in range(60)]
+    docs = [(f"d{k}", k, rng.choice([None, [], [99]]) if k % 9 == 0 else [rng.choice([None, *range(14)]) for _ in range(rng.randint(1, 9))]) for k in range(120)]
+    want = {d: sorted({c for a, cs in rules if set(a) <= set(b or []) for c in cs} - set(b or [])) for d, _, b in docs}
+    frames = spark.createDataFrame(docs, schemas.BASKET_DOCS), spark.createDataFrame(rules, "antecedent array<long>, consequent array<long>")
+    sent = recommend(*frames, keep_cols=("transaction_id",))
+    assert "Exchange" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(R, "MAX_ITEMS_SENT", 0)
+    for found in (sent.collect(), recommend(*frames, keep_cols=("transaction_id",)).collect()):
+        assert {r.doc_id: r.prediction for r in found} == want and len(found) == len(docs)
