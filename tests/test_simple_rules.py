@@ -94,3 +94,16 @@ def test_ranked_suggestions_of_stored_rules(spark):
     want = {(doc, rank, c, names.get(c), s) for doc, rank, c, s in ranked([(d.doc_id, d.product_codes) for d in docs], [(*r, s) for r, s in rules.items()], 5)}
     got = library.ranked_basket_suggestions(spark, folder).collect()
     assert {(r.doc_id, r.rank, r.item, r.product_name, r.score) for r in got} == want and want
+
+
+def test_ranked_suggestions_join_no_basket_to_its_rules(spark, monkeypatch):
+    """Half of the made-up baskets hold an item that suggests hundreds of others, some of them theirs."""
+    rules = [([1], [i], 1 / (i % 50 + 2)) for i in range(2, 300)] + [([3, 2], [i], 0.3) for i in (1, 7, 299)] + [([2, 3], [8], 0.9)]
+    baskets = [(i, sorted({i % 2, i % 7, i % 50, 52, 102})) for i in range(200)]
+    frame = spark.createDataFrame(baskets, "doc_id long, product_codes array<long>")
+    stored = spark.createDataFrame(rules, "antecedent array<long>, consequent array<long>, confidence double")
+    sent = recommend_ranked(frame, stored, 4)
+    assert "Join" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("basketry.operators.recommend.MAX_ITEMS_SENT", 0)
+    joined = recommend_ranked(frame, stored, 4)
+    assert sorted(map(tuple, sent.collect())) == sorted(map(tuple, joined.collect())) == sorted(ranked(baskets, rules, 4))
